@@ -240,3 +240,10 @@ def ewm(df: DataFrame, col: str, spans=(5, 12, 26), prefix: str = "ewm_", by: st
 def macd(df: DataFrame, fast: str = "ewm_12", slow: str = "ewm_26", out: str = "macd") -> DataFrame:
     """MACD line: the fast minus the slow exponential mean. No signal line or histogram."""
     return df.withColumn(out, F.col(fast) - F.col(slow))
+
+
+def latest_snapshot(df: DataFrame, col: str, by: str = "ticker", order: str = "date") -> DataFrame:
+    """Each series' most recent row with its 5/20/100-bar means and RSI (no filling)."""
+    df = rsi(sma(df, col, by=by, order=order), col, by=by, order=order)
+    df = df.withColumn("__last", F.max(order).over(Window.partitionBy(by)))
+    return df.where(F.col(order) == F.col("__last")).select(by, order, "sma_5", "sma_20", "sma_100", "rsi")

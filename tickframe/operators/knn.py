@@ -141,3 +141,55 @@ def select_k(sweep: DataFrame) -> DataFrame:
     return best.select("ticker", F.col("best.k").cast("int").alias("best_k"),
                        F.when(F.col("best.k").isNotNull(), F.col("best.f1")).alias("f1"),
                        F.when(F.col("best.k").isNotNull(), F.col("best.auc")).alias("auc"))
+
+
+def _projection(seed: int, d: int) -> list[float]:
+    rng = np.random.default_rng(seed)
+    v = rng.standard_normal(d)
+    return (v / np.linalg.norm(v)).tolist()
+
+
+def approximate_predictions(split: DataFrame, k: int = 5, tables: int = 4, reach: int = 32,
+                            d: int = 22, seed: int = 7) -> DataFrame:
+    """Approximate k-nearest-neighbour votes with a bounded number of candidates per row.
+
+    Each of ``tables`` random unit directions orders a ticker's rows by their projection;
+    the candidates of a test row are the training rows among its ``reach`` neighbours on
+    either side in each ordering. Exact distances to at most ``2 * reach * tables``
+    candidates pick the ``k`` nearest, then the usual majority vote applies. Work per test
+    row is bounded whatever the size of its ticker; no pair outside the candidate frames is
+    ever formed. Output: (ticker, date, price_rise, predicted, n_candidates).
+    """
+    rows = split.select("ticker", "date", "features", "label", "is_test")
+    per_table = None
+    for t in range(tables):
+        a = _projection(seed + t, d)
+        proj = F.lit(0.0)
+        for i, ai in enumerate(a):
+            proj = proj + F.lit(ai) * F.col("features")[i]
+        part = rows.withColumns({"__table": F.lit(t), "__proj": proj})
+        per_table = part if per_table is None else per_table.unionByName(part)
+    w = (Window.partitionBy("ticker", "__table").orderBy("__proj", "date")
+         .rowsBetween(-reach, reach))
+    cand = F.struct(F.col("date").alias("c_date"), F.col("label").alias("c_label"),
+                    F.col("features").alias("c_features"))
+    framed = per_table.withColumn(
+        "__cands", F.collect_list(F.when(~F.col("is_test"), cand)).over(w)).where("is_test")
+    exploded = framed.select("ticker", "date", F.col("label").alias("price_rise"), "features",
+                             F.explode("__cands").alias("c"))
+    # A training row found through several directions is scored once.
+    dedup = exploded.select(
+        "ticker", "date", "price_rise", "features", F.col("c.c_date").alias("c_date"),
+        F.col("c.c_label").alias("c_label"), F.col("c.c_features").alias("c_features"),
+    ).dropDuplicates(["ticker", "date", "c_date"])
+    sq = F.lit(0.0)
+    for i in range(d):
+        diff = F.col("features")[i] - F.col("c_features")[i]
+        sq = sq + diff * diff
+    scored = dedup.withColumn("distance", F.sqrt(sq))
+    rank_w = Window.partitionBy("ticker", "date").orderBy("distance", "c_date")
+    counted = scored.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("ticker", "date")))
+    top = counted.withColumn("__rank", F.row_number().over(rank_w)).where(F.col("__rank") <= k)
+    return top.groupBy("ticker", "date", "price_rise").agg(
+        majority(F.sum("c_label"), F.lit(k)).alias("predicted"),
+        F.max("__n").cast("bigint").alias("n_candidates"))

@@ -39,10 +39,13 @@ def merge_bar_versions(bars: DataFrame, nan_as_null: bool = True) -> DataFrame:
     )
     cols = []
     for c in PRICE_COLUMNS:
-        value = F.col(f"v.{c}")
-        cols.append((nan_to_null(value) if nan_as_null else value).alias(c))
+        if c in bars.columns:
+            value = F.col(f"v.{c}")
+            cols.append((nan_to_null(value) if nan_as_null else value).alias(c))
+    if "source" in bars.columns:
+        cols.append(F.col("v.source").alias("source"))
     return picked.select(
-        "ticker", "date", *cols, F.col("v.source").alias("source"),
+        "ticker", "date", *cols,
         F.col("v.loaded_at").alias("loaded_at"), F.col("v.bar_id").alias("bar_id"),
     )
 

@@ -77,3 +77,41 @@ def evaluate(features: DataFrame, names: list[str] | None = None, label: str = "
     logistic = logistic_performance(vectors)
     nearest, _ = knn_performance(vectors)
     return logistic.unionByName(nearest).select(*REPORT_COLUMNS)
+
+
+VALIDATION_SHARE = 0.25
+VALIDATION_SEED = 456
+
+
+def validation_k(split: DataFrame) -> DataFrame:
+    """Nearest-neighbour rows with k chosen on a validation slice of the training rows.
+
+    A seeded quarter of each ticker's training rows is held out; the remaining training rows
+    are searched for its neighbours, the k rule is applied to that sweep, and the chosen k is
+    then scored on the untouched test rows with neighbours from all training rows. The test
+    rows never influence the choice of k. Report layout with model 'KNN_validated'.
+    """
+    train = split.where("NOT is_test").drop("is_test")
+    inner = train_test_split(train, VALIDATION_SHARE, VALIDATION_SEED)
+    _, val_sweep = knn_sweep(cut_lineage(inner))
+    best = cut_lineage(knn.select_k(val_sweep))
+    preds, _ = knn_sweep(split)
+    chosen = (preds.join(best.where(F.col("best_k").isNotNull()), "ticker")
+              .where(F.col("k") == F.col("best_k")))
+    return performance_table(chosen, "KNN_validated", best.select("ticker", "best_k"))
+
+
+def approximate_knn_report(split: DataFrame, k: int = 5) -> DataFrame:
+    """Approximate votes next to the exact ones, per ticker: how often they agree and the
+    accuracy of each."""
+    approx = knn.approximate_predictions(split, k)
+    exact = knn.predict_knn(knn.nearest_neighbors(split, k), split, k).select(
+        "ticker", "date", F.col("predicted").alias("exact_predicted"))
+    both = approx.join(exact, ["ticker", "date"])
+    return both.groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_test"),
+        F.avg("n_candidates").alias("mean_candidates"),
+        F.avg((F.col("predicted") == F.col("exact_predicted")).cast("double")).alias("agreement"),
+        (F.lit(100.0) * F.avg((F.col("predicted") == F.col("price_rise")).cast("double"))).alias("approx_accuracy"),
+        (F.lit(100.0) * F.avg((F.col("exact_predicted") == F.col("price_rise")).cast("double"))).alias("exact_accuracy"),
+    )

@@ -33,7 +33,7 @@ def read_price_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
 
 def file_ticker(file_name: Column) -> Column:
     """The ticker of a file: its name less the last four characters ('BRK.B.csv' -> 'BRK.B')."""
-    return F.substring(file_name, F.lit(1), F.length(file_name) - 4)
+    return F.left(file_name, F.length(file_name) - 4)
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -66,7 +66,7 @@ def parse_price_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = F.split(F.col("__text"), ",", -1)
     parsed = body.withColumn("__parts", parts).withColumn(
         "__date", F.when(_field(F.col("__parts"), 0).rlike(_DATE),
-                         F.try_to_date(_field(F.col("__parts"), 0), F.lit("yyyy-MM-dd"))))
+                         F.try_to_date(_field(F.col("__parts"), 0), "yyyy-MM-dd")))
     ok = (F.size("__parts") == 6) & F.col("__date").isNotNull()
     for i in range(1, 6):
         ok = ok & F.coalesce(_number_ok(_field(F.col("__parts"), i)), F.lit(False))

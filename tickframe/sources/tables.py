@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.session import table_path
+from tickframe.session import prepare, table_path
 
 BAR_COLUMNS = [
     "bar_id", "ticker", "date", "open", "high", "low", "close", "volume", "ex_dividend",
@@ -20,6 +20,7 @@ BAR_COLUMNS = [
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(table_path(root, name))
 
 
