@@ -67,7 +67,7 @@ def bar_quality_report(bars: DataFrame) -> DataFrame:
     per_version = raw.groupBy("ticker", "date", "bar_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("loaded_at").alias("loaded_at"),
-        F.first("high").alias("high"), F.first("low").alias("low"),
+        nan_to_null(F.first("high")).alias("high"), nan_to_null(F.first("low")).alias("low"),
         F.first("adj_close").alias("adj_close"),
     )
     per_day = per_version.groupBy("ticker", "date").agg(
