@@ -153,10 +153,14 @@ _DECAY_HORIZON = 40.0   # ln of the relative weight below which older blocks are
 _MAX_EXPONENT = 600.0   # ln of the largest in-block scale factor d^-p allowed
 
 
-def _decay(span: int) -> float:
+def decay(span: int) -> float:
+    """Per-row weight factor d = 1 - 2 / (span + 1) of an exponential mean."""
     return 1.0 - 2.0 / (span + 1.0)
 
 
+_decay = decay
+
+
 def _block_rows(spans) -> int | None:
     """One block length that works for every span, or None when no single one does."""
     need = max(math.ceil(_DECAY_HORIZON / -math.log(_decay(s))) for s in spans)

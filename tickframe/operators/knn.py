@@ -31,8 +31,10 @@ NEIGHBOR_SCHEMA = ("ticker string, date date, neighbor_date date, distance doubl
 def _block_top_k(k: int):
     def top_k(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if len(test) == 0 or len(train) == 0:
-            return pd.DataFrame({"ticker": [], "date": [], "neighbor_date": [], "distance": [],
-                                 "neighbor_label": []})
+            return pd.DataFrame({"ticker": pd.Series([], dtype=object), "date": pd.Series([], dtype=object),
+                                 "neighbor_date": pd.Series([], dtype=object),
+                                 "distance": pd.Series([], dtype="float64"),
+                                 "neighbor_label": pd.Series([], dtype="int32")})
         train = train.sort_values("date", kind="stable")
         xt = np.stack(test["features"].to_numpy()).astype(float)
         xn = np.stack(train["features"].to_numpy()).astype(float)
@@ -80,6 +82,9 @@ def nearest_neighbors(split: DataFrame, k: int = MAX_K, test_block: int = TEST_B
              .withColumn("__tb", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
              .select("ticker", "date", "features", "label", "__tb", "__tc"))
     keys = ["ticker", "__tb", "__tc"]
+    # Both sides come from one plan; fresh aliases keep their attributes apart in the cogroup.
+    test = test.select(*[F.col(c).alias(c) for c in test.columns])
+    train = train.select(*[F.col(c).alias(c) for c in train.columns])
     candidates = (test.groupBy(*keys).cogroup(train.groupBy(*keys))
                   .applyInPandas(_block_top_k(k), NEIGHBOR_SCHEMA))
     w = Window.partitionBy("ticker", "date").orderBy("distance", "neighbor_date")

@@ -64,7 +64,10 @@ def _fit_group(c: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf["label"].to_numpy(dtype=float)
         if len(y) == 0 or y.min() == y.max():
-            return pd.DataFrame({"ticker": [], "intercept": [], "coefficients": [], "n_train": []})
+            return pd.DataFrame({"ticker": pd.Series([], dtype=object),
+                                 "intercept": pd.Series([], dtype="float64"),
+                                 "coefficients": pd.Series([], dtype=object),
+                                 "n_train": pd.Series([], dtype="int64")})
         x = np.stack(pdf["features"].to_numpy()).astype(float)
         theta = newton_fit(x, y, c)
         return pd.DataFrame({"ticker": [pdf["ticker"].iloc[0]], "intercept": [float(theta[0])],

@@ -8,13 +8,14 @@ scaling are window expressions over that one sort. No Python runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import finite_or_null, forward_filled, series_window
+from tickframe.functions.columns import (
+    finite_or_null, forward_filled, full_frame, running, safe_div, series_window,
+)
 from tickframe.operators import indicators as ind
 from tickframe.operators.market import CONTEXT_COLUMNS, join_context
-from tickframe.operators.scaling import minmax_by_group, minmax_expanding
 
 ADJUSTED_PRICES = ["adj_open", "adj_high", "adj_low", "adj_close", "adj_volume"]
 FILE_PRICES = ["open", "high", "low", "close", "volume"]
@@ -40,33 +41,100 @@ def raw_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUS
     ``"expanding"`` uses only the history up to each row (no look-ahead). ``horizon=0``
     labels a bar by its own move; ``horizon=1`` by the next bar's move, dropping each
     ticker's last bar. Infinite values are already null.
+
+    The same definitions as the single-indicator operators, grouped into a few projections by
+    dependency depth so the plan stays shallow.
     """
-    df = panel.select(by, "date", *prices)
-    df = join_context(df, context)
+    if scaling not in ("full", "expanding"):
+        raise ValueError("scaling must be 'full' or 'expanding'")
     block = ind.ewm_block_rows(EWM_SPANS)
+    df = join_context(panel.select(by, "date", *prices), context)
     df = ind.add_blocks(df, block, by, "date")
-    order = [ind.BLOCK_COL, "date"]
-    if scaling == "full":
-        df = minmax_by_group(df, prices, by)
-    elif scaling == "expanding":
-        if horizon:
-            # The next-day label compares raw closes: order is what matters, and expanding
-            # scaling does not preserve order across days.
-            df = df.withColumn("__label_close", finite_or_null(close))
-        df = minmax_expanding(df, prices, by, order)
+    w = series_window(by, [ind.BLOCK_COL, "date"])
+    w_blk = Window.partitionBy(by, ind.BLOCK_COL).orderBy("date")
+    whole = Window.partitionBy(by)
+    x = F.col(close)
+
+    def scaled(c):
+        v = finite_or_null(c)
+        frame = whole if scaling == "full" else running(w)
+        lo, hi = F.min(v).over(frame), F.max(v).over(frame)
+        return F.when(hi != lo, safe_div(v - lo, hi - lo))
+
+    level = {c: scaled(c) for c in prices}
+    if horizon:
+        level["__label_close"] = finite_or_null(close)
+    df = df.withColumns(level)
+
+    label_src = F.col("__label_close") if horizon else x
+    df = df.withColumns({
+        "__pad": forward_filled(x, w),
+        "__lpad": forward_filled(label_src, w),
+        "__chg": x - F.lag(x, 1).over(w),
+        "sma_5": full_frame(F.avg, x, w, 5),
+        "sma_20": full_frame(F.avg, x, w, 20),
+        "sma_100": full_frame(F.avg, x, w, 100),
+        "__mid": full_frame(F.avg, x, w, 21),
+        "__dev": full_frame(F.stddev_samp, x, w, 21),
+        "__lo": full_frame(F.min, x, w, 14),
+        "__hi": full_frame(F.max, x, w, 14),
+        "__p": F.row_number().over(w_blk) - 1,
+    })
+
+    pad, lpad, chg = F.col("__pad"), F.col("__lpad"), F.col("__chg")
+    level = {
+        change: safe_div(pad, F.lag(pad, 1).over(w)) - F.lit(1.0),
+        "bb_lower_band": F.col("__mid") - F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
+        "bb_upper_band": F.col("__mid") + F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
+        "k_indicator": F.when(F.col("__hi") != F.col("__lo"),
+                              safe_div(x - F.col("__lo"), F.col("__hi") - F.col("__lo"))),
+        "__gain": F.when(chg > 0, chg).when(chg.isNotNull(), F.lit(0.0)),
+        "__loss": F.when(chg < 0, -chg).when(chg.isNotNull(), F.lit(0.0)),
+    }
+    if horizon:
+        level[label] = F.coalesce(F.lead(lpad, 1).over(w) > lpad, F.lit(False)).cast("int")
+        level["__has_next"] = F.lead(F.lit(1), 1).over(w).isNotNull()
     else:
-        raise ValueError("scaling must be 'full' or 'expanding'")
-    df = ind.pct_change(df, close, change, by, order)
-    label_source = "__label_close" if (scaling == "expanding" and horizon) else close
-    df = ind.direction_label(df, label_source, label, horizon, by, order)
-    df = ind.sma(df, close, (5, 20, 100), "sma_", by, order)
-    df = ind.ewm(df, close, EWM_SPANS, "ewm_", by, "date")
-    df = ind.macd(df)
-    df = ind.bollinger(df, close, 21, ind.BOLLINGER_WIDTH, by, order)
-    df = ind.stochastic(df, close, 14, 3, by, order)
-    df = ind.rsi(df, close, 14, "rsi", by, order)
+        level[label] = F.coalesce(lpad > F.lag(lpad, 1).over(w), F.lit(False)).cast("int")
+    present = x.isNotNull()
+    for s in EWM_SPANS:
+        grow = F.pow(F.lit(ind.decay(s)), -F.col("__p"))
+        level[f"__sx{s}"] = F.sum(x * grow).over(running(w_blk))
+        level[f"__sw{s}"] = F.sum(F.when(present, grow).otherwise(F.lit(0.0))).over(running(w_blk))
+    df = df.withColumns(level)
+
+    last_row = F.col("__p") == block - 1
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    level = {
+        "k_signal": full_frame(F.avg, "k_indicator", w, 3),
+        "__g": full_frame(F.avg, "__gain", w, 14),
+        "__l": full_frame(F.avg, "__loss", w, 14),
+    }
+    for s in EWM_SPANS:
+        level[f"__ex{s}"] = F.last(F.when(last_row, F.coalesce(F.col(f"__sx{s}"), F.lit(0.0))),
+                                   ignorenulls=True).over(before)
+        level[f"__ew{s}"] = F.last(F.when(last_row, F.col(f"__sw{s}")), ignorenulls=True).over(before)
+    df = df.withColumns(level)
+
+    level = {
+        "k_crossover": F.col("k_indicator") - F.col("k_signal"),
+        "rsi": safe_div(F.col("__g"), F.col("__g") + F.col("__l")),
+    }
+    for s in EWM_SPANS:
+        tail = F.lit(ind.decay(s) ** block)
+        num = F.col(f"__sx{s}") + tail * F.coalesce(F.col(f"__ex{s}"), F.lit(0.0))
+        den = F.col(f"__sw{s}") + tail * F.coalesce(F.col(f"__ew{s}"), F.lit(0.0))
+        level[f"__raw{s}"] = F.when(present, num / den)
+    df = df.withColumns(level)
+
+    df = df.withColumns({f"ewm_{s}": F.last(F.col(f"__raw{s}"), ignorenulls=True).over(running(w))
+                         for s in EWM_SPANS})
+    if horizon:
+        df = df.where("__has_next")
     names = feature_names(prices, change)
-    df = df.withColumns({c: finite_or_null(c) for c in names})
+    out = {c: finite_or_null(c) for c in names if c != "macd"}
+    out["macd"] = finite_or_null(F.col("ewm_12") - F.col("ewm_26"))
+    df = df.withColumns(out)
     return df.select(by, "date", *names, label, ind.BLOCK_COL)
 
 
