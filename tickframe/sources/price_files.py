@@ -24,8 +24,8 @@ def read_price_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
     Lines are split on '\\n' only, so a CRLF file keeps its '\\r' for the parser to strip; a
     final newline does not add an empty line.
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", pattern)
-             .text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    files = (spark.read.option("pathGlobFilter", pattern)
+             .text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value"))
     body = F.regexp_replace("value", r"\n$", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
