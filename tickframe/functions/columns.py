@@ -72,3 +72,24 @@ def full_frame(agg, x: str | Column, w: WindowSpec, n: int) -> Column:
 def forward_filled(x: str | Column, w: WindowSpec) -> Column:
     """Last non-null value at or before the row, without limit; leading nulls stay null."""
     return F.last(col_(x), ignorenulls=True).over(running(w))
+
+
+def running_totals(x: str | Column, w: WindowSpec) -> tuple[Column, Column]:
+    """Running sum (nulls as 0) and running non-null count of ``x``: O(1) work per row."""
+    xc = col_(x)
+    return (F.sum(F.coalesce(xc, F.lit(0.0))).over(running(w)),
+            F.count(xc).over(running(w)))
+
+
+def mean_from_totals(total: str | Column, count: str | Column, w: WindowSpec, n: int) -> Column:
+    """Trailing ``n``-row mean from running totals: the difference of the running sum now and
+    ``n`` rows back, null unless all ``n`` rows exist and are non-null.
+
+    A sliding-frame aggregate re-reads its whole frame on every row (O(rows x n)); this reads
+    two lagged values. Values whose frame covers the start of the series use 0 for the
+    missing lag. The rounding error is that of one subtraction of running sums.
+    """
+    t, c = col_(total), col_(count)
+    back_t = F.coalesce(F.lag(t, n).over(w), F.lit(0.0))
+    back_c = F.coalesce(F.lag(c, n).over(w), F.lit(0))
+    return F.when(c - back_c == n, (t - back_t) / F.lit(float(n)))

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import (
-    forward_filled, full_frame, running, safe_div, series_window,
+    forward_filled, full_frame, mean_from_totals, running, running_totals, safe_div,
+    series_window,
 )
 
 BOLLINGER_WIDTH = 1.96
+# Trailing means over more rows than this use running totals instead of a sliding frame.
+LONG_WINDOW = 10
 
 
 def padded(df: DataFrame, col: str, out: str, by: str = "ticker", order: str = "date") -> DataFrame:
@@ -66,7 +69,15 @@ def sma(df: DataFrame, col: str, windows=(5, 20, 100), prefix: str = "sma_",
         by: str = "ticker", order: str = "date") -> DataFrame:
     """Trailing simple moving averages over ``n`` rows for each ``n`` in ``windows``."""
     w = series_window(by, order)
-    return df.withColumns({f"{prefix}{n}": full_frame(F.avg, col, w, n) for n in windows})
+    short = [n for n in windows if n <= LONG_WINDOW]
+    long_ = [n for n in windows if n > LONG_WINDOW]
+    out = df.withColumns({f"{prefix}{n}": full_frame(F.avg, col, w, n) for n in short})
+    if long_:
+        total, count = running_totals(col, w)
+        out = out.withColumns({"__cs": total, "__cn": count})
+        out = out.withColumns({f"{prefix}{n}": mean_from_totals("__cs", "__cn", w, n)
+                               for n in long_}).drop("__cs", "__cn")
+    return out
 
 
 def rolling_std(df: DataFrame, col: str, n: int = 21, out: str = "std_21",
@@ -100,11 +111,11 @@ def stochastic(df: DataFrame, col: str, n: int = 14, smooth: int = 3,
     """Close-only stochastic oscillator: %K in 0-1 over ``n`` rows, its ``smooth``-row mean
     (the signal) and their difference (the crossover)."""
     w = series_window(by, order)
-    lo = full_frame(F.min, col, w, n)
-    hi = full_frame(F.max, col, w, n)
+    df = df.withColumns({"__lo": full_frame(F.min, col, w, n), "__hi": full_frame(F.max, col, w, n)})
+    lo, hi = F.col("__lo"), F.col("__hi")
     df = df.withColumn("k_indicator", F.when(hi != lo, safe_div(F.col(col) - lo, hi - lo)))
     df = df.withColumn("k_signal", full_frame(F.avg, "k_indicator", w, smooth))
-    return df.withColumn("k_crossover", F.col("k_indicator") - F.col("k_signal"))
+    return df.withColumn("k_crossover", F.col("k_indicator") - F.col("k_signal")).drop("__lo", "__hi")
 
 
 def gain_loss(df: DataFrame, col: str, by: str = "ticker", order: str = "date") -> DataFrame:

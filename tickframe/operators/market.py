@@ -62,9 +62,9 @@ def minmax_series(daily: DataFrame, value: str = "value", out: str = "scaled") -
     number of dates in the history.
     """
     whole = Window.partitionBy("series_code")
-    lo = F.min(value).over(whole)
-    hi = F.max(value).over(whole)
-    return daily.withColumn(out, F.when(hi != lo, safe_div(F.col(value) - lo, hi - lo)))
+    ext = daily.withColumns({"__lo": F.min(value).over(whole), "__hi": F.max(value).over(whole)})
+    lo, hi = F.col("__lo"), F.col("__hi")
+    return ext.withColumn(out, F.when(hi != lo, safe_div(F.col(value) - lo, hi - lo))).drop("__lo", "__hi")
 
 
 def market_context(context: DataFrame) -> DataFrame:

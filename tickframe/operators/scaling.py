@@ -37,12 +37,18 @@ def minmax_by_group(df: DataFrame, cols: list[str], by: str | list[str] = "ticke
     A group's lowest value maps to 0 and its highest to 1; groups never affect each other.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    whole = Window.partitionBy(*keys)
-    return df.withColumns({
-        c: _scaled(finite_or_null(c), F.min(finite_or_null(c)).over(whole),
-                   F.max(finite_or_null(c)).over(whole))
-        for c in cols
-    })
+    return _scale_over(df, cols, Window.partitionBy(*keys))
+
+
+def _scale_over(df: DataFrame, cols: list[str], frame) -> DataFrame:
+    # Extremes as columns first, so each window aggregate is evaluated once per row.
+    ext = {}
+    for c in cols:
+        ext[f"__lo_{c}"] = F.min(finite_or_null(c)).over(frame)
+        ext[f"__hi_{c}"] = F.max(finite_or_null(c)).over(frame)
+    out = df.withColumns(ext).withColumns({
+        c: _scaled(finite_or_null(c), F.col(f"__lo_{c}"), F.col(f"__hi_{c}")) for c in cols})
+    return out.drop(*ext)
 
 
 def minmax_expanding(df: DataFrame, cols: list[str], by: str = "ticker",
@@ -52,12 +58,7 @@ def minmax_expanding(df: DataFrame, cols: list[str], by: str = "ticker",
     Only past and present values are used, so appending later rows never changes earlier
     results. A series' first value is always null (no range yet).
     """
-    frame = running(series_window(by, order))
-    return df.withColumns({
-        c: _scaled(finite_or_null(c), F.min(finite_or_null(c)).over(frame),
-                   F.max(finite_or_null(c)).over(frame))
-        for c in cols
-    })
+    return _scale_over(df, cols, running(series_window(by, order)))
 
 
 def rate_to_fraction(c: str = "value") -> F.Column:

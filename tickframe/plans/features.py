@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import (
-    finite_or_null, forward_filled, full_frame, running, safe_div, series_window,
+    finite_or_null, forward_filled, full_frame, mean_from_totals, running, running_totals,
+    safe_div, series_window,
 )
 from tickframe.operators import indicators as ind
 from tickframe.operators.market import CONTEXT_COLUMNS, join_context
@@ -55,26 +56,30 @@ def raw_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUS
     whole = Window.partitionBy(by)
     x = F.col(close)
 
-    def scaled(c):
-        v = finite_or_null(c)
-        frame = whole if scaling == "full" else running(w)
-        lo, hi = F.min(v).over(frame), F.max(v).over(frame)
-        return F.when(hi != lo, safe_div(v - lo, hi - lo))
-
-    level = {c: scaled(c) for c in prices}
+    # Extremes first, as columns: each window aggregate is then evaluated once per row.
+    frame = whole if scaling == "full" else running(w)
+    level = {}
+    for c in prices:
+        level[f"__lo_{c}"] = F.min(finite_or_null(c)).over(frame)
+        level[f"__hi_{c}"] = F.max(finite_or_null(c)).over(frame)
+    df = df.withColumns(level)
+    level = {}
+    for c in prices:
+        lo, hi = F.col(f"__lo_{c}"), F.col(f"__hi_{c}")
+        level[c] = F.when(hi != lo, safe_div(finite_or_null(c) - lo, hi - lo))
     if horizon:
         level["__label_close"] = finite_or_null(close)
     df = df.withColumns(level)
 
     label_src = F.col("__label_close") if horizon else x
+    total, count = running_totals(x, w)
     df = df.withColumns({
+        "__cs": total,
+        "__cn": count,
         "__pad": forward_filled(x, w),
         "__lpad": forward_filled(label_src, w),
         "__chg": x - F.lag(x, 1).over(w),
         "sma_5": full_frame(F.avg, x, w, 5),
-        "sma_20": full_frame(F.avg, x, w, 20),
-        "sma_100": full_frame(F.avg, x, w, 100),
-        "__mid": full_frame(F.avg, x, w, 21),
         "__dev": full_frame(F.stddev_samp, x, w, 21),
         "__lo": full_frame(F.min, x, w, 14),
         "__hi": full_frame(F.max, x, w, 14),
@@ -82,10 +87,13 @@ def raw_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUS
     })
 
     pad, lpad, chg = F.col("__pad"), F.col("__lpad"), F.col("__chg")
+    mid = mean_from_totals("__cs", "__cn", w, 21)
     level = {
         change: safe_div(pad, F.lag(pad, 1).over(w)) - F.lit(1.0),
-        "bb_lower_band": F.col("__mid") - F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
-        "bb_upper_band": F.col("__mid") + F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
+        "sma_20": mean_from_totals("__cs", "__cn", w, 20),
+        "sma_100": mean_from_totals("__cs", "__cn", w, 100),
+        "bb_lower_band": mid - F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
+        "bb_upper_band": mid + F.lit(ind.BOLLINGER_WIDTH) * F.col("__dev"),
         "k_indicator": F.when(F.col("__hi") != F.col("__lo"),
                               safe_div(x - F.col("__lo"), F.col("__hi") - F.col("__lo"))),
         "__gain": F.when(chg > 0, chg).when(chg.isNotNull(), F.lit(0.0)),

@@ -69,11 +69,14 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tickframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder so lost executors never force
-    recomputation of the whole upstream plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as parquet in the shared checkpoint folder and read it back, so a lost
+    executor never forces recomputation of the upstream plan. Parquet keeps the data columnar
+    and compressed, which is much cheaper than an RDD checkpoint of rows."""
+    spark = df.sparkSession
+    path = new_table_path(spark, f"lineage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_path(root: str, name: str) -> str:
