@@ -59,14 +59,25 @@ def test_small_ticker_returns_all_training_rows(spark):
 
 
 def test_tied_vote_is_class_zero(spark):
-    neighbors = spark.createDataFrame(
-        [("T", dt.date(2020, 1, 9), 1, dt.date(2020, 1, 1), 0.1, 1),
-         ("T", dt.date(2020, 1, 9), 2, dt.date(2020, 1, 2), 0.2, 0)],
-        "ticker string, date date, rank int, neighbor_date date, distance double, neighbor_label int")
-    split = spark.createDataFrame([("T", dt.date(2020, 1, 9), [0.0], 1, True)],
-                                  "ticker string, date date, features array<double>, label int, is_test boolean")
-    assert knn.predict_knn(neighbors, split, 2).collect()[0].predicted == 0
-    assert knn.predict_knn(neighbors, split, 1).collect()[0].predicted == 1
+    candidates = spark.createDataFrame(
+        [("T", dt.date(2020, 1, 9), 1, dt.date(2020, 1, 1), 0.1, 1, 1, 1, 2),
+         ("T", dt.date(2020, 1, 9), 2, dt.date(2020, 1, 2), 0.2, 0, 1, 1, 2)],
+        "ticker string, date date, rank int, neighbor_date date, distance double, neighbor_label int, "
+        "votes int, price_rise int, n_train bigint")
+    assert knn.predict_knn(candidates, 2).collect()[0].predicted == 0
+    assert knn.predict_knn(candidates, 1).collect()[0].predicted == 1
+    assert knn.predict_knn(candidates, 3).count() == 0       # fewer than k training rows
+
+
+def test_votes_match_brute_force(spark):
+    split = make_split(spark)
+    cand = knn.neighbor_candidates(split, 29, 4, 7).toPandas()
+    want = pd.DataFrame(brute_force(split.toPandas(), 29),
+                        columns=["ticker", "date", "rank", "nd", "dist", "label"])
+    want["votes"] = want.sort_values("rank").groupby(["ticker", "date"])["label"].cumsum()
+    merged = cand.merge(want, on=["ticker", "date", "rank"])
+    assert len(merged) == len(want) == len(cand)
+    assert (merged.votes_x == merged.votes_y).all()
 
 
 def test_select_k_is_order_dependent(spark):

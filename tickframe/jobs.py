@@ -393,10 +393,10 @@ def nearest_neighbors(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_knn(spark: SparkSession, root: str, ks=(5, 4)) -> DataFrame:
     split = _bar_split(spark, root)
-    neighbors = cut_lineage(knn.nearest_neighbors(split, max(ks)))
+    candidates = cut_lineage(knn.neighbor_candidates(split, max(ks)))
     out = None
     for k in ks:
-        part = knn.predict_knn(neighbors, split, k)
+        part = knn.predict_knn(candidates, k)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -20,26 +20,37 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.session import cut_lineage
+
 MAX_K = 29
 TEST_BLOCK = 512
-TRAIN_CHUNK = 2048
+TRAIN_CHUNK = 8192
+
+CANDIDATE_SCHEMA = ("ticker string, date date, rank int, neighbor_date date, distance double, "
+                    "neighbor_label int, votes int, price_rise int, n_train bigint, n_chunks int")
+NEIGHBOR_COLUMNS = ["ticker", "date", "rank", "neighbor_date", "distance", "neighbor_label"]
+
+
+def _empty_candidates() -> pd.DataFrame:
+    return pd.DataFrame({
+        "ticker": pd.Series([], dtype=object), "date": pd.Series([], dtype=object),
+        "rank": pd.Series([], dtype="int32"), "neighbor_date": pd.Series([], dtype=object),
+        "distance": pd.Series([], dtype="float64"), "neighbor_label": pd.Series([], dtype="int32"),
+        "votes": pd.Series([], dtype="int32"), "price_rise": pd.Series([], dtype="int32"),
+        "n_train": pd.Series([], dtype="int64"), "n_chunks": pd.Series([], dtype="int32")})
 
-NEIGHBOR_SCHEMA = ("ticker string, date date, neighbor_date date, distance double, "
-                   "neighbor_label int")
 
+def _block_top_k(k: int, d: int):
+    cols = [f"__f{j}" for j in range(d)]
 
-def _block_top_k(k: int):
     def top_k(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if len(test) == 0 or len(train) == 0:
-            return pd.DataFrame({"ticker": pd.Series([], dtype=object), "date": pd.Series([], dtype=object),
-                                 "neighbor_date": pd.Series([], dtype=object),
-                                 "distance": pd.Series([], dtype="float64"),
-                                 "neighbor_label": pd.Series([], dtype="int32")})
+            return _empty_candidates()
         train = train.sort_values("date", kind="stable")
-        xt = np.stack(test["features"].to_numpy()).astype(float)
-        xn = np.stack(train["features"].to_numpy()).astype(float)
+        xt = test[cols].to_numpy(dtype=float)
+        xn = train[cols].to_numpy(dtype=float)
         sq = np.zeros((xt.shape[0], xn.shape[0]))
-        for j in range(xt.shape[1]):
+        for j in range(d):
             diff = xt[:, j, None] - xn[None, :, j]
             sq += diff * diff
         dist = np.sqrt(sq)
@@ -47,23 +58,35 @@ def _block_top_k(k: int):
         # Stable sort over date-ordered training rows: equal distances keep the earlier date.
         idx = np.argsort(dist, axis=1, kind="stable")[:, :kk]
         rows = np.repeat(np.arange(xt.shape[0]), kk)
-        cols = idx.ravel()
+        flat = idx.ravel()
+        labels = train["label"].to_numpy()[idx].astype("int32")
         return pd.DataFrame({
             "ticker": np.repeat(test["ticker"].to_numpy(), kk),
             "date": np.repeat(test["date"].to_numpy(), kk),
-            "neighbor_date": train["date"].to_numpy()[cols],
-            "distance": dist[rows, cols],
-            "neighbor_label": train["label"].to_numpy()[cols].astype("int32"),
+            "rank": np.tile(np.arange(1, kk + 1, dtype="int32"), xt.shape[0]),
+            "neighbor_date": train["date"].to_numpy()[flat],
+            "distance": dist[rows, flat],
+            "neighbor_label": labels.ravel(),
+            "votes": np.cumsum(labels, axis=1).astype("int32").ravel(),
+            "price_rise": np.repeat(test["label"].to_numpy().astype("int32"), kk),
+            "n_train": np.repeat(test["__n_train"].to_numpy().astype("int64"), kk),
+            "n_chunks": np.repeat(test["__n_chunks"].to_numpy().astype("int32"), kk),
         })
     return top_k
 
 
-def nearest_neighbors(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
-                      train_chunk: int = TRAIN_CHUNK) -> DataFrame:
-    """For each test row, its ``k`` nearest training rows of the same ticker (all of them when
-    the ticker has fewer). Input: (ticker, date, features, label, is_test). Output:
-    (ticker, date, rank, neighbor_date, distance, neighbor_label)."""
-    rows = split.select("ticker", "date", "features", "label", "is_test")
+def neighbor_candidates(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
+                        train_chunk: int = TRAIN_CHUNK, d: int = 22) -> DataFrame:
+    """The ``k`` nearest training rows of every test row, with the running vote count.
+
+    Output columns: ticker, date, rank, neighbor_date, distance, neighbor_label, votes (rises
+    among ranks 1..rank), price_rise (the test row's label) and n_train (the ticker's training
+    rows). When a ticker's training rows fit in one chunk, NumPy's ranking is final; otherwise
+    the per-chunk candidates are merged by a window over (ticker, date). Features travel as
+    22 flat columns, so Arrow hands NumPy contiguous arrays.
+    """
+    rows = split.select("ticker", "date", "label", "is_test",
+                        *[F.col("features")[j].alias(f"__f{j}") for j in range(d)])
     side = Window.partitionBy("ticker", "is_test").orderBy("date")
     whole = Window.partitionBy("ticker")
     rows = rows.withColumns({
@@ -73,32 +96,41 @@ def nearest_neighbors(split: DataFrame, k: int = MAX_K, test_block: int = TEST_B
     })
     n_blocks = F.floor((F.col("__n_test") + test_block - 1) / test_block).cast("int")
     n_chunks = F.floor((F.col("__n_train") + train_chunk - 1) / train_chunk).cast("int")
+    rows = rows.withColumns({"__n_blocks": n_blocks, "__n_chunks": n_chunks})
+    feats = [f"__f{j}" for j in range(d)]
     test = (rows.where("is_test AND __n_train > 0")
             .withColumn("__tb", F.floor(F.col("__pos") / test_block).cast("int"))
-            .withColumn("__tc", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-            .select("ticker", "date", "features", "label", "__tb", "__tc"))
+            .withColumn("__tc", F.explode(F.sequence(F.lit(0), F.col("__n_chunks") - 1)))
+            .select("ticker", "date", "label", "__n_train", "__n_chunks", *feats, "__tb", "__tc"))
     train = (rows.where("NOT is_test AND __n_test > 0")
              .withColumn("__tc", F.floor(F.col("__pos") / train_chunk).cast("int"))
-             .withColumn("__tb", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-             .select("ticker", "date", "features", "label", "__tb", "__tc"))
+             .withColumn("__tb", F.explode(F.sequence(F.lit(0), F.col("__n_blocks") - 1)))
+             .select("ticker", "date", "label", *feats, "__tb", "__tc"))
     keys = ["ticker", "__tb", "__tc"]
     # Both sides come from one plan; fresh aliases keep their attributes apart in the cogroup.
     test = test.select(*[F.col(c).alias(c) for c in test.columns])
     train = train.select(*[F.col(c).alias(c) for c in train.columns])
-    candidates = (test.groupBy(*keys).cogroup(train.groupBy(*keys))
-                  .applyInPandas(_block_top_k(k), NEIGHBOR_SCHEMA))
+    cand = (test.groupBy(*keys).cogroup(train.groupBy(*keys))
+            .applyInPandas(_block_top_k(k, d), CANDIDATE_SCHEMA))
+    # Materialised once: both branches below read it, and the search is the expensive part.
+    cand = cut_lineage(cand, "knn_candidates")
+    single = cand.where(F.col("n_chunks") == 1)
+    many = cand.where(F.col("n_chunks") > 1)
     w = Window.partitionBy("ticker", "date").orderBy("distance", "neighbor_date")
-    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("ticker", "date", F.col("rank").cast("int").alias("rank"), "neighbor_date",
-                    "distance", "neighbor_label"))
+    merged = many.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    merged = merged.withColumn("votes", F.sum("neighbor_label").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    out = ["ticker", "date", "rank", "neighbor_date", "distance", "neighbor_label", "votes",
+           "price_rise", "n_train"]
+    return single.select(*out).unionByName(merged.select(*out))
 
 
-def vote_counts(neighbors: DataFrame) -> DataFrame:
-    """For every test row and every k up to its neighbour count, the number of rises among its
-    k nearest neighbours: a running sum over neighbour rank gives every k at once."""
-    w = Window.partitionBy("ticker", "date").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    return neighbors.select("ticker", "date", F.col("rank").alias("k"),
-                            F.sum("neighbor_label").over(w).alias("votes"))
+def nearest_neighbors(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
+                      train_chunk: int = TRAIN_CHUNK) -> DataFrame:
+    """For each test row, its ``k`` nearest training rows of the same ticker (all of them when
+    the ticker has fewer), ties by the earlier training date. Input: (ticker, date, features,
+    label, is_test). Output: (ticker, date, rank, neighbor_date, distance, neighbor_label)."""
+    return neighbor_candidates(split, k, test_block, train_chunk).select(*NEIGHBOR_COLUMNS)
 
 
 def majority(votes: F.Column, k: F.Column) -> F.Column:
@@ -106,27 +138,22 @@ def majority(votes: F.Column, k: F.Column) -> F.Column:
     return (F.lit(2) * votes > k).cast("int")
 
 
-def predict_knn(neighbors: DataFrame, split: DataFrame, k: int) -> DataFrame:
+def predict_knn(candidates: DataFrame, k: int) -> DataFrame:
     """Class of each test row by the vote of its ``k`` nearest training rows, for tickers with
-    at least ``k`` training rows. Output: (k, ticker, date, price_rise, predicted)."""
-    votes = (neighbors.where(F.col("rank") <= k).groupBy("ticker", "date")
-             .agg(F.sum("neighbor_label").alias("votes"), F.count(F.lit(1)).alias("n")))
-    truth = split.where("is_test").select("ticker", "date", F.col("label").alias("price_rise"))
-    return (votes.where(F.col("n") == k).join(truth, ["ticker", "date"])
+    at least ``k`` training rows. Input: ``neighbor_candidates``. Output: (k, ticker, date,
+    price_rise, predicted)."""
+    return (candidates.where((F.col("rank") == k) & (F.col("n_train") >= k))
             .select(F.lit(k).cast("int").alias("k"), "ticker", "date", "price_rise",
                     majority(F.col("votes"), F.lit(k)).alias("predicted")))
 
 
-def sweep_predictions(neighbors: DataFrame, split: DataFrame, max_k: int = MAX_K) -> DataFrame:
+def sweep_predictions(candidates: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """Predictions of every test row at every k from 1 to ``max_k`` for tickers with at least
-    ``max_k`` training rows: (ticker, date, k, price_rise, predicted)."""
-    n_train = split.where("NOT is_test").groupBy("ticker").agg(F.count(F.lit(1)).alias("n_train"))
-    eligible = n_train.where(F.col("n_train") >= max_k).select("ticker")
-    votes = vote_counts(neighbors.where(F.col("rank") <= max_k)).join(eligible, "ticker", "left_semi")
-    truth = split.where("is_test").select("ticker", "date", F.col("label").alias("price_rise"))
-    return votes.join(truth, ["ticker", "date"]).select(
-        "ticker", "date", F.col("k").cast("int").alias("k"), "price_rise",
-        majority(F.col("votes"), F.col("k")).alias("predicted"))
+    ``max_k`` training rows: (ticker, date, k, price_rise, predicted). The running vote count
+    over neighbour rank gives every k at once."""
+    return (candidates.where((F.col("rank") <= max_k) & (F.col("n_train") >= max_k))
+            .select("ticker", "date", F.col("rank").alias("k"), "price_rise",
+                    majority(F.col("votes"), F.col("rank")).alias("predicted")))
 
 
 def select_k(sweep: DataFrame) -> DataFrame:

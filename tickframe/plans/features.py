@@ -199,8 +199,9 @@ def forecast_features(panel: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def feature_vectors(features: DataFrame, names: list[str] | None = None,
-                    label: str = "price_rise", by: str = "ticker") -> DataFrame:
-    """Pack the features of each row into a fixed-order ``array<double>`` with its label."""
+                    label: str = "price_rise", by: str = "ticker", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pack the features of each row into a fixed-order ``array<double>`` with its label;
+    ``keep`` names further columns to carry along."""
     names = names or feature_names()
     return features.select(by, "date", F.array(*[F.col(c).cast("double") for c in names]).alias("features"),
-                           F.col(label).cast("int").alias("label"))
+                           F.col(label).cast("int").alias("label"), *keep)

@@ -27,8 +27,7 @@ def split_vectors(features: DataFrame, names: list[str] | None = None, label: st
                   split: str = "shuffled") -> DataFrame:
     """(ticker, date, features, label, is_test): vectors with the hold-out flag."""
     flagged = train_test_split(features) if split == "shuffled" else chronological_split(features)
-    vectors = feature_vectors(flagged, names or feature_names(), label)
-    return vectors.join(flagged.select("ticker", "date", "is_test"), ["ticker", "date"])
+    return feature_vectors(flagged, names or feature_names(), label, keep=("is_test",))
 
 
 def logistic_models(split: DataFrame, c: float = 1.0) -> DataFrame:
@@ -56,8 +55,8 @@ def knn_sweep(split: DataFrame, max_k: int = knn.MAX_K) -> tuple[DataFrame, Data
     The predictions are materialised: both the sweep and the final report read them, and the
     neighbour search behind them is the most expensive step of the evaluation.
     """
-    neighbors = knn.nearest_neighbors(split, max_k)
-    preds = cut_lineage(knn.sweep_predictions(neighbors, split, max_k))
+    candidates = knn.neighbor_candidates(split, max_k)
+    preds = cut_lineage(knn.sweep_predictions(candidates, max_k))
     return preds, sweep_counts(preds)
 
 
@@ -105,7 +104,7 @@ def approximate_knn_report(split: DataFrame, k: int = 5) -> DataFrame:
     """Approximate votes next to the exact ones, per ticker: how often they agree and the
     accuracy of each."""
     approx = knn.approximate_predictions(split, k)
-    exact = knn.predict_knn(knn.nearest_neighbors(split, k), split, k).select(
+    exact = knn.predict_knn(knn.neighbor_candidates(split, k), k).select(
         "ticker", "date", F.col("predicted").alias("exact_predicted"))
     both = approx.join(exact, ["ticker", "date"])
     return both.groupBy("ticker").agg(
