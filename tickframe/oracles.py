@@ -177,7 +177,7 @@ _FEATURE_CHAIN = [*_INDICATORS, _DAILY, _CONTEXT, _RAW, _FILLED, _FEATURES]
 
 
 def _with(ctes: list[str], body: str) -> str:
-    return "WITH " + ",".join(ctes) + "\n" + body
+    return "WITH RECURSIVE " + ",".join(ctes) + "\n" + body
 
 
 def _indicator(cols: str) -> str:
@@ -452,3 +452,196 @@ ORACLES: dict[str, str] = {
     "signal_ks_statistic": SIGNAL_KS_STATISTIC_SQL,
     "signal_roc_points": SIGNAL_ROC_POINTS_SQL,
 }
+
+
+# Models ----------------------------------------------------------------------------------------
+
+_SPLIT = """
+split AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY md5('123|' || ticker || '|' || strftime(date, '%Y-%m-%d')), date)
+      <= (2 * count(*) OVER (PARTITION BY ticker) + 4) // 5 AS is_test
+  FROM features
+)"""
+
+_DIST = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in FEATURES)
+
+_NEIGHBORS = f"""
+pairs AS (
+  SELECT a.ticker, a.date, b.date AS neighbor_date, sqrt({_DIST}) AS distance, b.price_rise AS neighbor_label,
+    a.price_rise AS label
+  FROM split a JOIN split b ON a.ticker = b.ticker AND a.is_test AND NOT b.is_test
+),
+neighbors AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY distance, neighbor_date) AS rank FROM pairs) r
+  WHERE rank <= 29
+),
+votes AS (
+  SELECT ticker, date, rank AS k, label,
+    sum(neighbor_label) OVER (PARTITION BY ticker, date ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS votes,
+    count(*) OVER (PARTITION BY ticker, date) AS n_neighbors
+  FROM neighbors
+),
+sweep AS (
+  SELECT ticker, CAST(k AS INTEGER) AS k,
+    count(*) FILTER (WHERE label = 0 AND 2 * votes <= k) AS tn,
+    count(*) FILTER (WHERE label = 0 AND 2 * votes > k) AS fp,
+    count(*) FILTER (WHERE label = 1 AND 2 * votes <= k) AS fn,
+    count(*) FILTER (WHERE label = 1 AND 2 * votes > k) AS tp
+  FROM votes
+  WHERE ticker IN (SELECT ticker FROM split WHERE NOT is_test GROUP BY ticker HAVING count(*) >= 29)
+  GROUP BY ticker, k
+),
+sweep_scored AS (
+  SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1,
+    CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc
+  FROM sweep
+),
+walk AS (
+  SELECT ticker, 0 AS k, CAST(NULL AS INTEGER) AS best_k, CAST(0 AS DOUBLE) AS f1, CAST(0 AS DOUBLE) AS auc
+  FROM (SELECT DISTINCT ticker FROM sweep_scored) t
+  UNION ALL
+  SELECT w.ticker, s.k,
+    CASE WHEN s.f1 > w.f1 AND s.auc > w.auc THEN s.k ELSE w.best_k END,
+    CASE WHEN s.f1 > w.f1 AND s.auc > w.auc THEN s.f1 ELSE w.f1 END,
+    CASE WHEN s.f1 > w.f1 AND s.auc > w.auc THEN s.auc ELSE w.auc END
+  FROM walk w JOIN sweep_scored s ON s.ticker = w.ticker AND s.k = w.k + 1
+),
+best AS (
+  SELECT ticker, best_k, CASE WHEN best_k IS NOT NULL THEN f1 END AS f1,
+    CASE WHEN best_k IS NOT NULL THEN auc END AS auc
+  FROM walk WHERE k = 29
+)"""
+
+_MODEL_CHAIN = [*_FEATURE_CHAIN, _SPLIT, _NEIGHBORS]
+
+FEATURE_VECTORS_SQL = _with(_FEATURE_CHAIN, f"SELECT ticker, date, [{', '.join(FEATURES)}] AS features, price_rise AS label FROM features")
+NEAREST_NEIGHBORS_SQL = _with(_MODEL_CHAIN, "SELECT ticker, date, CAST(rank AS INTEGER) AS rank, neighbor_date, distance, neighbor_label FROM neighbors")
+PREDICT_KNN_SQL = _with(_MODEL_CHAIN, """
+SELECT CAST(k AS INTEGER) AS k, ticker, date, label AS price_rise, CASE WHEN 2 * votes > k THEN 1 ELSE 0 END AS predicted
+FROM votes
+WHERE k IN (4, 5) AND ticker IN (SELECT ticker FROM split WHERE NOT is_test GROUP BY ticker HAVING count(*) >= votes.k)""")
+KNN_K_SWEEP_SQL = _with(_MODEL_CHAIN, "SELECT ticker, k, tn, fp, fn, tp, f1, auc FROM sweep_scored")
+SELECT_KNN_K_SQL = _with(_MODEL_CHAIN, "SELECT ticker, best_k, f1, auc FROM best")
+
+
+def _ks_pvalue_ctes(counts: str) -> list[str]:
+    """Exact two-sample KS p-values from confusion counts in CTE ``counts`` (ticker, tn, fp, fn, tp)."""
+    return [f"""
+ks_in AS (
+  SELECT ticker, tn + fp + fn + tp AS n, abs(fp - fn) AS h FROM {counts}
+),
+ks_terms AS (
+  SELECT ticker, n, h, 1 AS m, CAST(n AS DOUBLE) / (n + 1) AS r FROM ks_in WHERE h > 0 AND n >= 1
+  UNION ALL
+  SELECT ticker, n, h, m + 1, r * (n - m) / (n + m + 1) FROM ks_terms
+  WHERE m + 1 <= n AND m + 1 <= ceil(7 * sqrt(n)) + h
+),
+ks AS (
+  SELECT i.ticker, CASE WHEN i.h = 0 THEN 1.0 ELSE
+    least(1.0, greatest(0.0, 2 * coalesce((SELECT sum(CASE WHEN (t.m // t.h) % 2 = 1 THEN t.r ELSE -t.r END)
+                                           FROM ks_terms t WHERE t.ticker = i.ticker AND t.m % t.h = 0), 0))) END AS ks_pvalue
+  FROM ks_in i
+)"""]
+
+
+SIGNAL_KS_PVALUE_SQL = _with([*_SIGNAL_CHAIN, *_ks_pvalue_ctes("signal")], "SELECT ticker, ks_pvalue FROM ks")
+
+
+def _report(counts: str, model: str, best: str | None) -> str:
+    hyper = f"(SELECT best_k FROM {best} b WHERE b.ticker = c.ticker)" if best else "CAST(NULL AS INTEGER)"
+    return f"""
+SELECT '{model}' AS model, {hyper} AS best_hyperparameter, c.ticker,
+  [[tn, fp], [fn, tp]] AS confusion_matrix,
+  CASE WHEN tp + fp > 0 AND tn + fn > 0 THEN [0.0, CASE WHEN fp + tn > 0 THEN fp / (fp + tn) END, 1.0] ELSE [0.0, 1.0] END AS fpr,
+  CASE WHEN tp + fp > 0 AND tn + fn > 0 THEN [0.0, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END, 1.0] ELSE [0.0, 1.0] END AS tpr,
+  CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc,
+  CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1,
+  100.0 * (tp + tn) / (tn + fp + fn + tp) AS accuracy,
+  CASE WHEN tp + fp > 0 THEN 100.0 * tp / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN 100.0 * tp / (tp + fn) ELSE 0.0 END AS recall,
+  abs(fp - fn) / (tn + fp + fn + tp) AS ks_stat, k.ks_pvalue
+FROM {counts} c JOIN ks k ON k.ticker = c.ticker"""
+
+
+SIGNAL_PERFORMANCE_TABLE_SQL = _with([*_SIGNAL_CHAIN, *_ks_pvalue_ctes("signal")], _report("signal", "Signal", None))
+
+_KNN_COUNTS = """
+knn_counts AS (
+  SELECT s.ticker, s.tn, s.fp, s.fn, s.tp FROM sweep_scored s JOIN best b ON b.ticker = s.ticker AND b.best_k = s.k
+)"""
+KNN_PERFORMANCE_SQL = _with([*_MODEL_CHAIN, _KNN_COUNTS, *_ks_pvalue_ctes("knn_counts")],
+                            _report("knn_counts", "KNN", "best"))
+
+ORACLES.update({
+    "feature_vectors": FEATURE_VECTORS_SQL,
+    "nearest_neighbors": NEAREST_NEIGHBORS_SQL,
+    "predict_knn": PREDICT_KNN_SQL,
+    "knn_k_sweep": KNN_K_SWEEP_SQL,
+    "select_knn_k": SELECT_KNN_K_SQL,
+    "signal_ks_pvalue": SIGNAL_KS_PVALUE_SQL,
+    "signal_performance_table": SIGNAL_PERFORMANCE_TABLE_SQL,
+    "knn_performance": KNN_PERFORMANCE_SQL,
+})
+
+
+# Feature variants ------------------------------------------------------------------------------
+
+_FILE_PANEL = f"""
+fp_l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM price_file_lines
+),
+fp_b AS (
+  SELECT file_name, line_no, string_split(text, ',') AS parts FROM fp_l
+  WHERE line_no > 1 AND text <> '' AND NOT starts_with(text, '#')
+),
+fp_p AS (
+  SELECT left(file_name, length(file_name) - 4) AS ticker,
+    CASE WHEN regexp_matches(parts[1], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(parts[1] AS DATE) END AS date,
+    line_no, {_num(2, 'open')}, {_num(3, 'high')}, {_num(4, 'low')}, {_num(5, 'close')}, {_num(6, 'volume')}
+  FROM fp_b
+  WHERE len(parts) = 6 AND {' AND '.join(_num_ok(i) for i in range(2, 7))}
+),
+panel AS (
+  SELECT ticker, date, open AS adj_open, high AS adj_high, low AS adj_low, close AS adj_close, volume AS adj_volume
+  FROM fp_p
+  WHERE date IS NOT NULL AND ticker IN (SELECT symbol FROM listings)
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY line_no DESC) = 1
+)"""
+
+_FILE_FEATURES = [_FILE_PANEL, *_FEATURE_CHAIN[1:]]
+_FILE_NAMES = ", ".join(
+    f"{c} AS {c[4:]}" if c.startswith("adj_") and c != "adj_close_pct_chg" else
+    ("adj_close_pct_chg AS close_pct_chg" if c == "adj_close_pct_chg" else c) for c in FEATURES)
+BUILD_FILE_FEATURES_SQL = _with(_FILE_FEATURES, f"SELECT ticker, date, {_FILE_NAMES}, price_rise FROM features")
+
+_SCALED_EXPANDING = f"""
+scaled AS (
+  SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+    {_expand('adj_open')}, {_expand('adj_high')}, {_expand('adj_low')}, {_expand('adj_close')},
+    {_expand('adj_volume')}
+  FROM panel
+)"""
+
+_NEXT_LABEL = """
+next_label AS (
+  SELECT ticker, date, CASE WHEN lead(p) OVER w > p THEN 1 ELSE 0 END AS price_rise_next,
+    lead(date) OVER w AS next_date
+  FROM (SELECT ticker, date, last_value(CASE WHEN isfinite(adj_close) THEN adj_close END IGNORE NULLS)
+          OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p
+        FROM panel) t
+  WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)"""
+
+_RAW_FORECAST = (_RAW.replace("    i.price_rise\n", "    nl.price_rise_next AS price_rise\n")
+                 .replace("  LEFT JOIN context c ON c.date = s.date",
+                          "  LEFT JOIN context c ON c.date = s.date\n"
+                          "  JOIN next_label nl ON nl.ticker = s.ticker AND nl.date = s.date AND nl.next_date IS NOT NULL"))
+_FORECAST_CHAIN = [_PANEL, _SCALED_EXPANDING, *_INDICATORS[2:], _DAILY, _CONTEXT, _NEXT_LABEL, _RAW_FORECAST,
+                   _FILLED, _FEATURES]
+FORECAST_FEATURES_SQL = _with(_FORECAST_CHAIN, f"SELECT ticker, date, {', '.join(FEATURES)}, price_rise AS price_rise_next FROM features")
+
+ORACLES.update({
+    "build_file_features": BUILD_FILE_FEATURES_SQL,
+    "forecast_features": FORECAST_FEATURES_SQL,
+})
