@@ -128,3 +128,22 @@ def test_fit_and_predict_per_ticker(spark):
     pred = predict_logistic(df.where(F.col("ticker") == "AA"), fixed, d=3).toPandas()
     want = (pdf.features.map(lambda f: f[0] - 0.5 > 0)).astype(int)
     assert (pred.sort_values("date").predicted.to_numpy() == want.to_numpy()).all()
+
+
+def test_distributed_fit_matches_grouped_fit(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for t in ["AA", "BB"]:
+        for i in range(400):
+            f = rng.random(4).tolist()
+            f[2] = float(rng.standard_normal() * 20)
+            rows.append((t, dt.date(2000, 1, 1) + dt.timedelta(days=i), f, int(f[0] + 0.3 * rng.standard_normal() > 0.5)))
+    rows.append(("CC", dt.date(2000, 1, 1), [0.1, 0.2, 0.3, 0.4], 0))
+    df = spark.createDataFrame(rows, "ticker string, date date, features array<double>, label int").repartition(5)
+    grouped = {r.ticker: r for r in fit_logistic(df).collect()}
+    spread = {r.ticker: r for r in fit_logistic(df, large_group_rows=0).collect()}
+    assert set(grouped) == set(spread) == {"AA", "BB"}
+    for t in grouped:
+        assert np.allclose([grouped[t].intercept, *grouped[t].coefficients],
+                           [spread[t].intercept, *spread[t].coefficients], atol=1e-7)
+        assert spread[t].n_train == 400

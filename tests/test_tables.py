@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tickframe import jobs
@@ -111,3 +112,22 @@ def test_ranking_laws_and_logistic_top_list(spark):
     top = board[board.position <= 20]
     assert len(top) == 20 and set(top.model) == {"Logistic_reg"}
     assert board.loc[board.model_rank_overall == 1, "model"].item() == "KNN"
+
+
+def test_read_symbols_keeps_symbols_exactly(spark, scratch_dir):
+    from tickframe.sources.tables import read_symbols
+    path = os.path.join(scratch_dir, "nasdaq.csv")
+    with open(path, "w") as f:
+        f.write('Symbol,Name,LastSale\nABCD,"Abc, Inc.",1.5\nABCD ,Trailing,2\nabcd,Lower,3\nABCD,"Abc, Inc.",1.5\n')
+    assert [r.symbol for r in read_symbols(spark, path).collect()] == ["ABCD", "ABCD ", "abcd", "ABCD"]
+
+
+def test_minmax_global_and_rate_fraction(spark):
+    from tickframe.operators.scaling import minmax_global, rate_to_fraction
+    df = spark.createDataFrame([(1, 2.0), (2, 4.0), (3, None), (4, float("nan")), (5, 6.0)], "i int, v double")
+    got = [r.v for r in minmax_global(df, ["v"]).orderBy("i").collect()]
+    assert got == [0.0, 0.5, None, None, 1.0]
+    pct = df.select(rate_to_fraction("v").alias("v"))
+    scaled = [r.v for r in minmax_global(pct, ["v"]).collect()]
+    assert scaled[2] is None and scaled[3] is None
+    assert [scaled[i] for i in (0, 1, 4)] == pytest.approx([0.0, 0.5, 1.0], abs=1e-15)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.session import cut_lineage
+
 MODEL_SCHEMA = "ticker string, intercept double, coefficients array<double>, n_train bigint"
 
 
@@ -75,13 +77,24 @@ def _fit_group(c: float):
     return fit
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0, by: str = "ticker") -> DataFrame:
+def fit_logistic(train: DataFrame, c: float = 1.0, by: str = "ticker",
+                 large_group_rows: int | None = None) -> DataFrame:
     """One model per ticker from rows (ticker, features array<double>, label int).
 
-    Tickers whose training rows hold one class only get no model.
+    Tickers whose training rows hold one class only get no model. A ticker with more than
+    ``large_group_rows`` training rows (default ``LARGE_GROUP_ROWS``) is fitted by the
+    distributed Newton iteration instead of inside one task.
     """
+    limit = LARGE_GROUP_ROWS if large_group_rows is None else large_group_rows
     rows = train.select(F.col(by).alias("ticker"), "features", "label")
-    return rows.groupBy("ticker").applyInPandas(_fit_group(c), MODEL_SCHEMA)
+    sizes = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("__n"))
+    small = rows.join(sizes.where(F.col("__n") <= limit).select("ticker"), "ticker", "left_semi")
+    large = rows.join(sizes.where(F.col("__n") > limit).select("ticker"), "ticker", "left_semi")
+    fitted = small.groupBy("ticker").applyInPandas(_fit_group(c), MODEL_SCHEMA)
+    if large.isEmpty():
+        return fitted
+    d = len(large.select("features").first()[0])
+    return fitted.unionByName(fit_logistic_distributed(large, c, d))
 
 
 def score(features: F.Column, intercept: F.Column, coefficients: F.Column, d: int) -> F.Column:
@@ -102,3 +115,95 @@ def predict_logistic(test: DataFrame, models: DataFrame, d: int = 22, by: str =
     s = score(F.col("features"), F.col("intercept"), F.col("coefficients"), d)
     return joined.select(by, "date", F.col("label").alias("price_rise"),
                          (s > 0).cast("int").alias("predicted"))
+
+
+# Distributed fit for very large groups -------------------------------------------------------
+#
+# A ticker whose training rows exceed LARGE_GROUP_ROWS is not handed to one task. Instead each
+# Newton iteration is one Spark pass: every partition sums, per ticker, the gradient, the
+# Hessian and the loss of its rows at the current coefficients (a fixed-size partial of
+# (d+1)^2 + d + 2 numbers); the partials of a ticker are added and the Newton step is solved in a
+# small grouped map over at most one partial per partition. A step that raises the objective is
+# halved on the next pass. The coefficient table (one row per ticker) is materialised after every
+# iteration, so lineage stays one iteration long.
+
+LARGE_GROUP_ROWS = 500_000
+STATE_SCHEMA = ("ticker string, theta array<double>, prev array<double>, prev_loss double, "
+                "done boolean, n_train bigint")
+PARTIAL_SCHEMA = "ticker string, grad array<double>, hess array<double>, loss double, n bigint"
+
+
+def _partials(d: int, c: float):
+    def run(batches):
+        acc: dict[str, list] = {}
+        for pdf in batches:
+            for ticker, g in pdf.groupby("ticker", sort=False):
+                x = np.hstack([np.ones((len(g), 1)), np.stack(g["features"].to_numpy()).astype(float)])
+                y = g["label"].to_numpy(dtype=float)
+                theta = np.asarray(g["theta"].iloc[0], dtype=float)
+                z = x @ theta
+                p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                grad = c * (x.T @ (p - y))
+                hess = (x.T * (c * p * (1.0 - p))) @ x
+                loss = c * float(np.logaddexp(0.0, -np.where(y > 0, 1.0, -1.0) * z).sum())
+                if ticker in acc:
+                    a = acc[ticker]
+                    a[0] += grad
+                    a[1] += hess
+                    a[2] += loss
+                    a[3] += len(g)
+                else:
+                    acc[ticker] = [grad, hess, loss, len(g)]
+        yield pd.DataFrame({
+            "ticker": pd.Series(list(acc), dtype=object),
+            "grad": pd.Series([a[0].tolist() for a in acc.values()], dtype=object),
+            "hess": pd.Series([a[1].ravel().tolist() for a in acc.values()], dtype=object),
+            "loss": pd.Series([a[2] for a in acc.values()], dtype="float64"),
+            "n": pd.Series([a[3] for a in acc.values()], dtype="int64"),
+        })
+    return run
+
+
+def _update(d: int, tol: float):
+    def step(partials: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        s = state.iloc[0]
+        theta = np.asarray(s["theta"], dtype=float)
+        if bool(s["done"]) or len(partials) == 0:
+            return state
+        grad = np.sum(np.stack(partials["grad"].to_numpy()), axis=0) + np.concatenate([[0.0], theta[1:]])
+        hess = (np.sum(np.stack(partials["hess"].to_numpy()), axis=0).reshape(d + 1, d + 1)
+                + np.diag(np.concatenate([[1e-12], np.ones(d)])))
+        loss = float(partials["loss"].sum()) + 0.5 * float(theta[1:] @ theta[1:])
+        prev_loss = s["prev_loss"]
+        if prev_loss is not None and not np.isnan(prev_loss) and loss > prev_loss:
+            prev = np.asarray(s["prev"], dtype=float)             # overshoot: halve the step
+            new, keep_prev, keep_loss, done = prev + 0.5 * (theta - prev), prev, prev_loss, False
+        else:
+            done = bool(np.max(np.abs(grad)) <= tol * max(1.0, abs(loss)))
+            new = theta if done else theta - np.linalg.lstsq(hess, grad, rcond=None)[0]
+            keep_prev, keep_loss = theta, loss
+        return pd.DataFrame({"ticker": [s["ticker"]], "theta": [new.tolist()], "prev": [keep_prev.tolist()],
+                             "prev_loss": [keep_loss], "done": [done], "n_train": [int(partials["n"].sum())]})
+    return step
+
+
+def fit_logistic_distributed(train: DataFrame, c: float = 1.0, d: int = 22, max_iter: int = 60,
+                             tol: float = 1e-10) -> DataFrame:
+    """The same model as ``fit_logistic``, fitted by one Spark pass per Newton iteration, for
+    groups too large for one task. Tickers with one class only get no model."""
+    rows = train.select("ticker", "features", "label")
+    classes = rows.groupBy("ticker").agg(F.min("label").alias("lo"), F.max("label").alias("hi"),
+                                         F.count(F.lit(1)).alias("n"))
+    zeros = F.array(*[F.lit(0.0)] * (d + 1))
+    state = cut_lineage(classes.where(F.col("lo") != F.col("hi")).select(
+        "ticker", zeros.alias("theta"), zeros.alias("prev"), F.lit(None).cast("double").alias("prev_loss"),
+        F.lit(False).alias("done"), F.col("n").cast("bigint").alias("n_train")), "logistic_state")
+    for _ in range(max_iter):
+        if state.where(~F.col("done")).isEmpty():
+            break
+        active = state.where(~F.col("done")).select("ticker", "theta")
+        partials = rows.join(active, "ticker").mapInPandas(_partials(d, c), PARTIAL_SCHEMA)
+        state = cut_lineage(partials.groupBy("ticker").cogroup(state.groupBy("ticker"))
+                            .applyInPandas(_update(d, tol), STATE_SCHEMA), "logistic_state")
+    return state.select("ticker", F.col("theta")[0].alias("intercept"),
+                        F.slice("theta", 2, d).alias("coefficients"), "n_train")
