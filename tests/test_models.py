@@ -147,3 +147,22 @@ def test_distributed_fit_matches_grouped_fit(spark):
         assert np.allclose([grouped[t].intercept, *grouped[t].coefficients],
                            [spread[t].intercept, *spread[t].coefficients], atol=1e-7)
         assert spread[t].n_train == 400
+
+
+def test_approximate_votes_mostly_agree_with_exact(spark):
+    from tickframe.plans.models import approximate_knn_report
+    split = make_split(spark, (300, 200), dup=False)
+    report = {r.ticker: r for r in approximate_knn_report(split, k=5).collect()}
+    assert set(report) == {"AA", "BB"}
+    for r in report.values():
+        assert r.mean_candidates <= 2 * 32 * 4
+        assert r.agreement >= 0.6
+
+
+def test_validation_k_ignores_test_labels(spark):
+    from tickframe.plans.models import validation_k
+    split = make_split(spark, (200, 150), dup=False)
+    flipped = split.withColumn("label", F.when(F.col("is_test"), 1 - F.col("label")).otherwise(F.col("label")))
+    a = {r.ticker: r.best_hyperparameter for r in validation_k(split).collect()}
+    b = {r.ticker: r.best_hyperparameter for r in validation_k(flipped).collect()}
+    assert a == b
