@@ -1,9 +1,7 @@
 """Written tables: upserts, incremental refresh, reports, price files and ranking."""
 
-import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

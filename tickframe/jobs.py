@@ -9,16 +9,16 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import finite_or_null, safe_div, series_window
+from tickframe.functions.columns import finite_or_null
 from tickframe.operators import indicators as ind
 from tickframe.operators import knn
 from tickframe.operators import ranking
 from tickframe.operators.evaluation import (
     RANKED_COLUMNS, REPORT_COLUMNS, accuracy, auc, confusion_counts, f1, ks_pvalue, ks_stat,
-    matrix, metric_columns, performance_table, precision, recall, roc_points,
+    matrix, metric_columns, precision, recall, roc_points,
 )
 from tickframe.operators.market import (
     BROAD, CONTEXT_COLUMNS, RATE, VOLATILITY, align_series, daily_series, join_context,
@@ -33,7 +33,7 @@ from tickframe.operators.versions import (
 )
 from tickframe.plans import models
 from tickframe.plans import features as feat
-from tickframe.plans.reports import read_ranked_report, read_report, write_report
+from tickframe.plans.reports import read_report, write_report
 from tickframe.plans.store import (
     read_features, read_panel, upsert_versions, write_features, write_table,
 )
@@ -105,8 +105,11 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_prices(panel: DataFrame, watchlist: DataFrame, start=None, end=None) -> DataFrame:
-    """Current bars of the listed tickers in an inclusive date range (bounds optional)."""
-    rows = panel.join(watchlist.select("ticker").distinct(), "ticker", "left_semi")
+    """Current bars of the listed tickers in an inclusive date range (bounds optional).
+
+    A watchlist is a short, hand-kept list of symbols, so it is broadcast to the panel.
+    """
+    rows = panel.join(F.broadcast(watchlist.select("ticker").distinct()), "ticker", "left_semi")
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -559,7 +562,7 @@ def degenerate_ticker_status(spark: SparkSession, root: str) -> DataFrame:
     _, best = models.knn_performance(split)
     rows = universe.join(sizes, "ticker", "left").join(best, "ticker", "left")
     status = (F.when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, "no_feature_rows")
-              .when(F.col("train_classes") < 2, "one_class")
+              .when(F.col("train_classes") == 1, "one_class")
               .when(F.col("n_train") < knn.MAX_K, "few_train_rows")
               .when(F.col("best_k").isNull(), "no_k_accepted")
               .otherwise("ok"))
