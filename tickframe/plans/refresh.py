@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.versions import ADJUSTED_COLUMNS
 from tickframe.plans.features import bar_features, feature_names
-from tickframe.plans.store import (
-    path_exists, read_features, read_panel, upsert_versions, write_partitioned,
-)
+from tickframe.plans.store import read_features, read_panel, upsert_versions, write_partitioned
 from tickframe.session import cut_lineage, new_table_path
 
 FEATURE_TABLE_COLUMNS = ["ticker", "date", *feature_names(), "price_rise"]
@@ -44,10 +42,9 @@ class FeatureStore:
             return 0
         panel = read_panel(self.spark, self.panel_path).join(touched, "ticker", "left_semi")
         rebuilt = bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
-        rebuilt = cut_lineage(rebuilt.select(*FEATURE_TABLE_COLUMNS))
-        if rebuilt.isEmpty() and path_exists(self.spark, self.feature_path):
-            return touched.count()
-        write_partitioned(rebuilt, self.feature_path)
+        # The feature windows leave the rows hash partitioned by ticker, so each task writes
+        # only its own tickers' folders.
+        write_partitioned(rebuilt.select(*FEATURE_TABLE_COLUMNS), self.feature_path)
         return touched.count()
 
     def features(self) -> DataFrame:

@@ -40,7 +40,7 @@ def run_latest_indicators(spark: SparkSession, source: str, root: str | None = N
         if touched is None:
             return
         panel = read_panel(session, panel_path).join(touched, "ticker", "left_semi")
-        write_partitioned(cut_lineage(snapshot(panel).select(*SNAPSHOT_COLUMNS)), snap_path)
+        write_partitioned(cut_lineage(snapshot(panel).select(*SNAPSHOT_COLUMNS)), snap_path, cluster=True)
 
     run_batches(bar_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap_path).select(*SNAPSHOT_COLUMNS)

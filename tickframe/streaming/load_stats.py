@@ -47,7 +47,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, log_path: str, stats_path
         new = rows
     new.select("bar_id", "ticker", "date", "load_day").write.mode("append").partitionBy("load_day").parquet(log_path)
     log = spark.read.schema(VERSION_SCHEMA).parquet(log_path).join(F.broadcast(days), "load_day", "left_semi")
-    write_partitioned(cut_lineage(day_stats(log)), stats_path, by="load_day")
+    write_partitioned(cut_lineage(day_stats(log)), stats_path, by="load_day", cluster=True)
 
 
 def run_daily_load_stats(spark: SparkSession, source: str, root: str | None = None,
