@@ -166,3 +166,21 @@ def test_validation_k_ignores_test_labels(spark):
     a = {r.ticker: r.best_hyperparameter for r in validation_k(split).collect()}
     b = {r.ticker: r.best_hyperparameter for r in validation_k(flipped).collect()}
     assert a == b
+
+
+def test_fit_agrees_with_mllib(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+    rng = np.random.default_rng(21)
+    n = 500
+    rows = []
+    for i in range(n):
+        f = rng.random(5).tolist()
+        rows.append(("AA", dt.date(2000, 1, 1) + dt.timedelta(days=i), f, int(f[0] + f[1] + 0.3 * rng.standard_normal() > 1.0)))
+    df = spark.createDataFrame(rows, "ticker string, date date, features array<double>, label int")
+    ours = fit_logistic(df).collect()[0]
+    ml = LogisticRegression(regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
+                            maxIter=1000, tol=1e-12, featuresCol="v", labelCol="y")
+    model = ml.fit(df.select(array_to_vector("features").alias("v"), F.col("label").cast("double").alias("y")))
+    assert np.allclose(ours.coefficients, model.coefficients.toArray(), atol=1e-4)
+    assert abs(ours.intercept - model.intercept) < 1e-4
