@@ -645,3 +645,34 @@ ORACLES.update({
     "build_file_features": BUILD_FILE_FEATURES_SQL,
     "forecast_features": FORECAST_FEATURES_SQL,
 })
+
+
+# Universe screen (nearest-neighbour side) --------------------------------------------------------
+
+_FILE_MODEL_CHAIN = [*_FILE_FEATURES, _SPLIT, _NEIGHBORS]
+
+FILTER_MODEL_RESULTS_SQL = _with([*_FILE_MODEL_CHAIN, _KNN_COUNTS, *_ks_pvalue_ctes("knn_counts")],
+                                 _report("knn_counts", "KNN", "best"))
+
+BEST_K_DISTRIBUTION_SQL = _with(_FILE_MODEL_CHAIN, "SELECT best_k, count(*) AS n_tickers FROM best GROUP BY best_k")
+
+DEGENERATE_TICKER_STATUS_SQL = _with(_FILE_MODEL_CHAIN, """
+SELECT u.ticker,
+  CASE WHEN coalesce(z.n_rows, 0) = 0 THEN 'no_feature_rows'
+       WHEN z.train_classes = 1 THEN 'one_class'
+       WHEN z.n_train < 29 THEN 'few_train_rows'
+       WHEN b.best_k IS NULL THEN 'no_k_accepted'
+       ELSE 'ok' END AS status,
+  coalesce(z.n_rows, 0) AS n_rows, coalesce(z.n_train, 0) AS n_train
+FROM (SELECT DISTINCT left(file_name, length(file_name) - 4) AS ticker FROM price_file_lines
+      WHERE left(file_name, length(file_name) - 4) IN (SELECT symbol FROM listings)) u
+LEFT JOIN (SELECT ticker, count(*) AS n_rows, count(*) FILTER (WHERE NOT is_test) AS n_train,
+             count(DISTINCT CASE WHEN NOT is_test THEN price_rise END) AS train_classes
+           FROM split GROUP BY ticker) z ON z.ticker = u.ticker
+LEFT JOIN best b ON b.ticker = u.ticker""")
+
+ORACLES.update({
+    "filter_model_results": FILTER_MODEL_RESULTS_SQL,
+    "best_k_distribution": BEST_K_DISTRIBUTION_SQL,
+    "degenerate_ticker_status": DEGENERATE_TICKER_STATUS_SQL,
+})
