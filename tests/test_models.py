@@ -184,3 +184,13 @@ def test_fit_agrees_with_mllib(spark):
     model = ml.fit(df.select(array_to_vector("features").alias("v"), F.col("label").cast("double").alias("y")))
     assert np.allclose(ours.coefficients, model.coefficients.toArray(), atol=1e-4)
     assert abs(ours.intercept - model.intercept) < 1e-4
+
+
+def test_partial_selection_matches_a_full_stable_sort():
+    from tickframe.operators.knn import _nearest
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        m, n = int(rng.integers(1, 20)), int(rng.integers(1, 60))
+        k = min(int(rng.integers(1, 35)), n)
+        dist = rng.integers(0, 5, (m, n)).astype(float)      # many exact ties
+        assert (_nearest(dist, k) == np.argsort(dist, axis=1, kind="stable")[:, :k]).all()

@@ -40,6 +40,38 @@ def _empty_candidates() -> pd.DataFrame:
         "n_train": pd.Series([], dtype="int64"), "n_chunks": pd.Series([], dtype="int32")})
 
 
+def _distances(xt: np.ndarray, xn: np.ndarray) -> np.ndarray:
+    """Euclidean distances, squared differences summed feature by feature in vector order
+    (the same operations as a left-to-right SQL sum, so results are bit-identical)."""
+    sq = np.zeros((xt.shape[0], xn.shape[0]))
+    tmp = np.empty_like(sq)
+    for j in range(xt.shape[1]):
+        np.subtract(xt[:, j, None], xn[None, :, j], out=tmp)
+        np.multiply(tmp, tmp, out=tmp)
+        sq += tmp
+    return np.sqrt(sq, out=sq)
+
+
+def _nearest(dist: np.ndarray, k: int) -> np.ndarray:
+    """Column indices of the ``k`` smallest distances per row, by distance then by column.
+
+    Columns are training rows in date order, so the column tie-break is the earlier date. A
+    linear-time partition finds each row's k-th smallest distance; every column strictly below
+    it is in, and the remaining places go to the earliest columns equal to it.
+    """
+    n = dist.shape[1]
+    if k >= n:
+        return np.argsort(dist, axis=1, kind="stable")[:, :k]
+    kth = np.partition(dist, k - 1, axis=1)[:, k - 1:k]
+    below = dist < kth
+    ties = np.cumsum(dist == kth, axis=1)
+    room = k - below.sum(axis=1, keepdims=True)
+    chosen = below | ((dist == kth) & (ties <= room))
+    cols = np.nonzero(chosen)[1].reshape(dist.shape[0], k)
+    order = np.argsort(np.take_along_axis(dist, cols, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(cols, order, axis=1)
+
+
 def _block_top_k(k: int, d: int):
     cols = [f"__f{j}" for j in range(d)]
 
@@ -49,14 +81,9 @@ def _block_top_k(k: int, d: int):
         train = train.sort_values("date", kind="stable")
         xt = test[cols].to_numpy(dtype=float)
         xn = train[cols].to_numpy(dtype=float)
-        sq = np.zeros((xt.shape[0], xn.shape[0]))
-        for j in range(d):
-            diff = xt[:, j, None] - xn[None, :, j]
-            sq += diff * diff
-        dist = np.sqrt(sq)
+        dist = _distances(xt, xn)
         kk = min(k, xn.shape[0])
-        # Stable sort over date-ordered training rows: equal distances keep the earlier date.
-        idx = np.argsort(dist, axis=1, kind="stable")[:, :kk]
+        idx = _nearest(dist, kk)
         rows = np.repeat(np.arange(xt.shape[0]), kk)
         flat = idx.ravel()
         labels = train["label"].to_numpy()[idx].astype("int32")
