@@ -80,7 +80,9 @@ def _written_bar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bar_split(spark: SparkSession, root: str) -> DataFrame:
-    return cut_lineage(models.split_vectors(_written_bar_features(spark, root)))
+    # Read from the written feature table: recomputing the split (one window per ticker) in
+    # each model branch is cheaper than writing it once more.
+    return models.split_vectors(_written_bar_features(spark, root))
 
 
 # Scans, sources and cleaning -----------------------------------------------------------------
@@ -479,7 +481,7 @@ def build_file_features(spark: SparkSession, root: str) -> DataFrame:
 
 def _file_split(spark: SparkSession, root: str) -> DataFrame:
     names = feat.feature_names(feat.FILE_PRICES, "close_pct_chg")
-    return cut_lineage(models.split_vectors(_file_features(spark, root), names))
+    return models.split_vectors(_file_features(spark, root), names)
 
 
 def _screen(spark: SparkSession, root: str) -> DataFrame:
