@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         hashes, at = found.windows(width)
         cuts, whole = np.searchsorted(at, found.first), found.whole()
         for i, n in enumerate(np.diff(found.first)):
-            yield np.unique(hashes[cuts[i]:cuts[i + 1]]) if n >= width else whole[i:i + (n > 0)]
+            yield words.distinct(hashes[cuts[i]:cuts[i + 1]]) if n >= width else whole[i:i + (n > 0)]
 
 
 def registers_of(shingles: np.ndarray) -> np.ndarray:
@@ -131,11 +131,16 @@ def _links_between(blocks: DataFrame, width: int, percent: int) -> DataFrame:
                 ids, groups = (many.field(name).to_numpy() for name in ("doc_id", "component"))
                 sets = list(shingle_sets(many.field("text"), width))
                 sizes = np.array([len(x) for x in sets])
-                known, at = np.unique(np.concatenate(sets), return_inverse=True)
+                every = np.concatenate(sets)
+                known = words.distinct(every)
+                at = np.searchsorted(known, every)
                 heads = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 for doc, group, own in zip(few.field("doc_id").to_numpy(), few.field("component").to_numpy(),
                                            shingle_sets(few.field("text"), width)):
-                    common = np.add.reduceat(np.isin(known, own, assume_unique=True)[at].astype(np.int64), heads)
+                    shared = np.zeros(len(known) + 1, dtype=np.int64)
+                    place = np.searchsorted(known, own)
+                    shared[place[known[np.minimum(place, len(known) - 1)] == own]] = 1
+                    common = np.add.reduceat(shared[at], heads)
                     hits = np.flatnonzero(similar(common, len(own), sizes, percent) & (groups != group))
                     found += [(doc, ids[hits[i]]) for i in np.unique(groups[hits], return_index=True)[1]]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])

@@ -103,6 +103,12 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) ->
         row = end
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting whole arrays is much faster here than np.unique."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def binary_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value."""
     matrix = np.ascontiguousarray(matrix)
