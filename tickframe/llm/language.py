@@ -95,9 +95,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = labelled.groupBy(F.col(lang_col).alias("known_lang")).agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(F.broadcast(counts), labelled[lang_col] == counts["known_lang"]).where(draw * F.col("n") < per_language)
-    sample = sample.select(draw.alias("draw"), F.col("known_lang"), F.col(text_col).alias("text"))
+    draw = F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)) / (1 << 30)
+    # One short row per language, so every task can hold the counts.
+    counted = labelled.join(F.broadcast(counts), labelled[lang_col] == counts["known_lang"])
+    sample = counted.select(draw.alias("draw"), counts["known_lang"], labelled[text_col].alias("text"), counts["n"]).where(F.col("draw") * F.col("n") < per_language)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)

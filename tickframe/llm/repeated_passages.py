@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import words
+from tickframe.llm.expressions import free_name, with_text
 from tickframe.session import cut_lineage, prepare
 
 WIDTH = 13
@@ -121,49 +122,57 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         F.collect_list("position").alias("positions"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH) -> DataFrame:
-    """One row per document: doc_id, text (without repeated passages), n_words, n_removed and
-    kept_sha256 (of the kept words joined by one space).
-
-    A word is removed if it lies in a window of ``width`` words that also starts in a document with
-    a smaller id, judged on the input. A removed word goes with the white space after it, so what is
-    left keeps its lines; a text that loses nothing is returned unchanged.
+@F.arrow_udf("text string, n_words long, n_removed long, kept_sha256 string")
+def _cut(texts: pa.Array, positions: pa.Array, widths: pa.Array) -> pa.Array:
+    """Texts without the words that lie in a window starting at one of the positions."""
+    out = {name: [] for name in ("text", "n_words", "n_removed", "kept_sha256")}
+    for row, end, data, offsets in words.text_slices(texts):
+        found = words.split(data, offsets)
+        gone = np.zeros(len(found.hashes) + 1, dtype=np.int64)
+        lists, width = positions.slice(row, end - row), widths[0].as_py()
+        at = lists.flatten().to_numpy() + np.repeat(found.first[:-1], lists.value_lengths().fill_null(0).to_numpy())
+        np.add.at(gone, at, 1)
+        np.subtract.at(gone, at + width, 1)
+        gone, raw = np.cumsum(gone[:-1]) > 0, data.tobytes()
+        for i in range(end - row):
+            a, b = found.first[i], found.first[i + 1]
+            kept = np.flatnonzero(~gone[a:b]) + a
+            starts = found.starts[kept].tolist()
+            joined = b" ".join([raw[s:e] for s, e in zip(starts, found.ends[kept].tolist())])
+            text = raw[offsets[i]:offsets[i + 1]]
+            if len(kept) < b - a:
+                nexts = np.append(found.starts[a + 1:b], offsets[i + 1])[kept - a]
+                text = b"".join([raw[s:e] for s, e in zip(starts, nexts.tolist())])
+            for name, value in zip(out, (text.decode(), b - a, b - a - len(kept), hashlib.sha256(joined).hexdigest())):
+                out[name].append(value)
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
+    return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(out.values(), kinds)], list(out))
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = WIDTH,
+                   result: str = "kept_text") -> DataFrame:
+    """``docs`` with a further column ``result``: struct(text, n_words, n_removed, kept_sha256).
+
+    A word is removed if it lies in a window of ``width`` words that also starts in a document with a
+    smaller id, judged on the input. A removed word goes with the white space after it, so what is
+    left keeps its lines; a text that loses nothing stays unchanged. The digest is of the kept words
+    joined by one space.
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in words.text_slices(batch["text"]):
-                found = words.split(data, offsets)
-                gone = np.zeros(len(found.hashes) + 1, dtype=np.int64)
-                lists = batch["positions"].slice(row, end - row)
-                at = lists.flatten().to_numpy() + np.repeat(found.first[:-1], lists.value_lengths().fill_null(0).to_numpy())
-                np.add.at(gone, at, 1)
-                np.subtract.at(gone, at + width, 1)
-                gone = np.cumsum(gone[:-1]) > 0
-                raw, out = data.tobytes(), {name: [] for name in ("text", "n_words", "n_removed", "kept_sha256")}
-                for i in range(end - row):
-                    a, b = found.first[i], found.first[i + 1]
-                    kept = np.flatnonzero(~gone[a:b]) + a
-                    out["n_words"].append(b - a)
-                    out["n_removed"].append(b - a - len(kept))
-                    joined = b" ".join([raw[s:e] for s, e in zip(found.starts[kept].tolist(), found.ends[kept].tolist())])
-                    out["kept_sha256"].append(hashlib.sha256(joined).hexdigest())
-                    text = raw[offsets[i]:offsets[i + 1]]
-                    if len(kept) < b - a:
-                        nexts = np.append(found.starts[a + 1:b], offsets[i + 1])
-                        text = b"".join([raw[s:e] for s, e in zip(found.starts[kept].tolist(), nexts[kept - a].tolist())])
-                    out["text"].append(text.decode())
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, end - row), *map(pa.array, out.values(), kinds)],
-                                                 ["doc_id", *out])
-
-    marked = texts.join(repeated_windows(texts, width), "doc_id", "left")
-    return marked.mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+    found = repeated_windows(texts, width)
+    rows = docs.join(found, docs[id_col].cast("long") == found["doc_id"], "left")
+    return rows.select(*[docs[c] for c in docs.columns], _cut(docs[text_col], found["positions"], F.lit(width)).alias(result))
 
 
 def repeated_passage_report(spark, folder: str) -> DataFrame:
     """How much of each document in ``documents`` repeats an earlier one, and a digest of the rest."""
-    return remove_repeats(prepare(spark).read.parquet(f"{folder}/documents.parquet")).select(
-        "doc_id", "n_words", "n_removed", "kept_sha256")
+    docs = prepare(spark).read.parquet(f"{folder}/documents.parquet")
+    return remove_repeats(docs.select("doc_id", "text")).select("doc_id", "kept_text.n_words", "kept_text.n_removed", "kept_text.kept_sha256")
+
+
+def without_repeats(spark, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with repeated passages cut out of the texts; every document stays, maybe with an empty text."""
+    name = free_name(docs, "kept_text")
+    cut = remove_repeats(docs, result=name)
+    return cut.select(*with_text(docs, F.when(docs["text"].isNotNull(), cut[name]["text"])))

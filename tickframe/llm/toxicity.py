@@ -75,7 +75,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label")).orderBy(
         F.xxhash64("labelled_id"), "labelled_id", "label").limit(rows)
     # At most ``rows`` pairs of numbers, so every task can hold them.
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled_id"]).select("labelled_id", "label", docs[text_col].alias("text"))
+    texts = docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled_id"]).select(
+        chosen["labelled_id"], chosen["label"], docs[text_col].alias("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

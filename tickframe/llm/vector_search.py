@@ -96,12 +96,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id_col: str = "vec_i
     cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = max(1, math.isqrt(cells // 50))       # queries are a few hundredths of the vectors
     rows = math.ceil(cells / columns)
-    spot = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n))
+    spot = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     right = _blocks(usable(vectors), scale, BLOCK).select("*", spot(rows).alias("row"), every(columns).alias("column"))
     left = _blocks(usable(queries), scale, QUERY_BLOCK).select(
         F.col("dims").alias("query_dims"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        spot(columns).alias("column"), every(rows).cast("long").alias("row"))
+        spot(columns).alias("column"), every(rows).alias("row"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, list[tuple[np.ndarray, np.ndarray]]] = {}
