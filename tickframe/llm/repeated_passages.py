@@ -122,7 +122,6 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         F.collect_list("position").alias("positions"))
 
 
-@F.arrow_udf("text string, n_words long, n_removed long, kept_sha256 string")
 def _cut(texts: pa.Array, positions: pa.Array, widths: pa.Array) -> pa.Array:
     """Texts without the words that lie in a window starting at one of the positions."""
     out = {name: [] for name in ("text", "n_words", "n_removed", "kept_sha256")}
@@ -162,7 +161,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = repeated_windows(texts, width)
     rows = docs.join(found, docs[id_col].cast("long") == found["doc_id"], "left")
-    return rows.select(*[docs[c] for c in docs.columns], _cut(docs[text_col], found["positions"], F.lit(width)).alias(result))
+    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long, kept_sha256 string")
+    return rows.select(*[docs[c] for c in docs.columns], cut(docs[text_col], found["positions"], F.lit(width)).alias(result))
 
 
 def repeated_passage_report(spark, folder: str) -> DataFrame:
