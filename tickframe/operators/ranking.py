@@ -1,9 +1,10 @@
 """Positions of results under a total order, without moving the table into one task.
 
 A global ``row_number()`` window runs in a single partition. Instead the rows are range
-partitioned on the sort key and sorted within partitions; a tiny per-partition count table
-(one row per partition) gives each partition its starting offset, and the position is the
-offset plus the row number within the partition.
+partitioned on the sort key and stored with their partition's number; a tiny per-partition count
+table (one row per partition) gives each partition its starting offset, and the position is the
+offset plus the row number within the partition. Counting and numbering both read the stored copy:
+range bounds are sampled anew whenever rows are partitioned, so two runs would not fit together.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.session import cut_lineage
+
 MODEL_ORDER = ["Logistic_reg", "KNN"]
 
 
@@ -23,8 +26,7 @@ def global_position(df: DataFrame, order: list[Column | str], out: str, partitio
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _ordering(order)
-    parts = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
-        "__part", F.spark_partition_id())
+    parts = cut_lineage(df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id()), "ranges")
     counts = parts.groupBy("__part").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.withColumn(
         "__off", F.coalesce(F.sum("__cnt").over(
