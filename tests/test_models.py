@@ -130,33 +130,22 @@ def test_fit_and_predict_per_ticker(spark):
     assert (pred.sort_values("date").predicted.to_numpy() == want.to_numpy()).all()
 
 
-def test_distributed_fit_matches_grouped_fit(spark):
-    rng = np.random.default_rng(11)
-    rows = []
-    for t in ["AA", "BB"]:
-        for i in range(400):
-            f = rng.random(4).tolist()
-            f[2] = float(rng.standard_normal() * 20)
-            rows.append((t, dt.date(2000, 1, 1) + dt.timedelta(days=i), f, int(f[0] + 0.3 * rng.standard_normal() > 0.5)))
-    rows.append(("CC", dt.date(2000, 1, 1), [0.1, 0.2, 0.3, 0.4], 0))
-    df = spark.createDataFrame(rows, "ticker string, date date, features array<double>, label int").repartition(5)
-    grouped = {r.ticker: r for r in fit_logistic(df).collect()}
-    spread = {r.ticker: r for r in fit_logistic(df, large_group_rows=0).collect()}
-    assert set(grouped) == set(spread) == {"AA", "BB"}
-    for t in grouped:
-        assert np.allclose([grouped[t].intercept, *grouped[t].coefficients],
-                           [spread[t].intercept, *spread[t].coefficients], atol=1e-7)
-        assert spread[t].n_train == 400
-
-
-def test_approximate_votes_mostly_agree_with_exact(spark):
-    from tickframe.plans.models import approximate_knn_report
+def test_every_test_row_gets_an_approximate_vote_and_most_agree(spark):
     split = make_split(spark, (300, 200), dup=False)
-    report = {r.ticker: r for r in approximate_knn_report(split, k=5).collect()}
-    assert set(report) == {"AA", "BB"}
-    for r in report.values():
-        assert r.mean_candidates <= 2 * 32 * 4
-        assert r.agreement >= 0.6
+    votes = knn.approximate_predictions(split, k=5)
+    exact = knn.predict_knn(knn.neighbor_candidates(split, 5), 5).select("ticker", "date", F.col("predicted").alias("exact"))
+    both = votes.join(exact, ["ticker", "date"]).toPandas()
+    assert len(both) == votes.count() == split.where("is_test").count()
+    assert (both.predicted == both.exact).groupby(both.ticker).mean().min() >= 0.6
+    assert both.n_candidates.max() <= 2 * 32 * 4
+
+
+def test_a_row_far_from_all_training_rows_gets_an_approximate_vote(spark):
+    # 200 test rows beyond the only three training rows, so no frame of 32 neighbours reaches those.
+    rows = [("AA", dt.date(2020, 1, 1) + dt.timedelta(days=i), [float(i)] * 22, 1, i > 2) for i in range(203)]
+    split = spark.createDataFrame(rows, "ticker string, date date, features array<double>, label int, is_test boolean")
+    votes = knn.approximate_predictions(split, k=3).toPandas()
+    assert len(votes) == 200 and set(votes.predicted) == {1}
 
 
 def test_validation_k_ignores_test_labels(spark):

@@ -217,7 +217,7 @@ def approximate_predictions(split: DataFrame, k: int = 5, tables: int = 4, reach
     either side in each ordering. Exact distances to at most ``2 * reach * tables``
     candidates pick the ``k`` nearest, then the usual majority vote applies. Work per test
     row is bounded whatever the size of its ticker; no pair outside the candidate frames is
-    ever formed. Output: (ticker, date, price_rise, predicted, n_candidates).
+    ever formed. A row without any candidate gets its ticker's more frequent class. Output: (ticker, date, price_rise, predicted, n_candidates).
     """
     rows = split.select("ticker", "date", "features", "label", "is_test")
     per_table = None
@@ -249,6 +249,10 @@ def approximate_predictions(split: DataFrame, k: int = 5, tables: int = 4, reach
     rank_w = Window.partitionBy("ticker", "date").orderBy("distance", "c_date")
     counted = scored.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("ticker", "date")))
     top = counted.withColumn("__rank", F.row_number().over(rank_w)).where(F.col("__rank") <= k)
-    return top.groupBy("ticker", "date", "price_rise").agg(
-        majority(F.sum("c_label"), F.lit(k)).alias("predicted"),
-        F.max("__n").cast("bigint").alias("n_candidates"))
+    votes = top.groupBy("ticker", "date").agg(
+        majority(F.sum("c_label"), F.count(F.lit(1))).alias("__vote"), F.max("__n").cast("bigint").alias("__found"))
+    usual = rows.where(~F.col("is_test")).groupBy("ticker").agg(
+        majority(F.sum("label"), F.count(F.lit(1))).alias("__usual"))
+    return rows.where("is_test").join(usual, "ticker").join(votes, ["ticker", "date"], "left").select(
+        "ticker", "date", F.col("label").alias("price_rise"), F.coalesce("__vote", "__usual").alias("predicted"),
+        F.coalesce("__found", F.lit(0)).cast("bigint").alias("n_candidates"))

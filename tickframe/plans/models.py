@@ -98,19 +98,3 @@ def validation_k(split: DataFrame) -> DataFrame:
     chosen = (preds.join(best.where(F.col("best_k").isNotNull()), "ticker")
               .where(F.col("k") == F.col("best_k")))
     return performance_table(chosen, "KNN_validated", best.select("ticker", "best_k"))
-
-
-def approximate_knn_report(split: DataFrame, k: int = 5) -> DataFrame:
-    """Approximate votes next to the exact ones, per ticker: how often they agree and the
-    accuracy of each."""
-    approx = knn.approximate_predictions(split, k)
-    exact = knn.predict_knn(knn.neighbor_candidates(split, k), k).select(
-        "ticker", "date", F.col("predicted").alias("exact_predicted"))
-    both = approx.join(exact, ["ticker", "date"])
-    return both.groupBy("ticker").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_test"),
-        F.avg("n_candidates").alias("mean_candidates"),
-        F.avg((F.col("predicted") == F.col("exact_predicted")).cast("double")).alias("agreement"),
-        (F.lit(100.0) * F.avg((F.col("predicted") == F.col("price_rise")).cast("double"))).alias("approx_accuracy"),
-        (F.lit(100.0) * F.avg((F.col("exact_predicted") == F.col("price_rise")).cast("double"))).alias("exact_accuracy"),
-    )
