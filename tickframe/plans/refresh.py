@@ -10,16 +10,19 @@ writes nothing.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators.versions import ADJUSTED_COLUMNS
 from tickframe.plans.features import bar_features, feature_names
-from tickframe.plans.store import read_features, read_panel, upsert_versions, write_partitioned
+from tickframe.plans.store import path_exists, read_features, read_panel, upsert_versions, write_partitioned
 from tickframe.session import cut_lineage, new_table_path
 
 FEATURE_TABLE_COLUMNS = ["ticker", "date", *feature_names(), "price_rise"]
+STATUS_SCHEMA = "ticker string, version string, n_rows long, step long"
 
 
 @dataclass
@@ -28,27 +31,48 @@ class FeatureStore:
     context: DataFrame
     panel_path: str
     feature_path: str
+    status_path: str
 
     @classmethod
     def create(cls, spark: SparkSession, context: DataFrame, root: str | None = None) -> "FeatureStore":
         """A store under ``root`` (default: a fresh folder in the checkpoint folder)."""
         root = root or new_table_path(spark, "feature_store")
-        return cls(spark, cut_lineage(context), f"{root}/current_bars", f"{root}/features")
+        return cls(spark, cut_lineage(context), f"{root}/current_bars", f"{root}/features", f"{root}/status")
+
+    def _status(self) -> DataFrame:
+        """(ticker, version, n_rows): what each ticker's features were last built from, and how many there are."""
+        if not path_exists(self.spark, self.status_path):
+            return self.spark.createDataFrame([], STATUS_SCHEMA).drop("step")
+        log = self.spark.read.schema(STATUS_SCHEMA).parquet(self.status_path)
+        return log.groupBy("ticker").agg(F.max_by(F.struct("version", "n_rows"), "step").alias("s")).select("ticker", "s.*")
 
     def refresh(self, versions: DataFrame) -> int:
-        """Apply new bar versions; returns the number of tickers whose features were rebuilt."""
-        touched = upsert_versions(self.spark, versions, self.panel_path)
-        if touched is None:
+        """Apply new bar versions; returns the number of tickers whose features were rebuilt.
+
+        The status is written last. After a failure at any step, the next refresh finds the panel
+        version and the status apart and rebuilds the tickers concerned.
+        """
+        upsert_versions(self.spark, versions, self.panel_path)
+        bars = F.sum(F.xxhash64("date", "bar_id", "loaded_at").cast("decimal(38,0)")).cast("string")
+        current = self.panel().groupBy("ticker").agg(bars.alias("now"))
+        stale = cut_lineage(current.join(self._status(), "ticker", "left").where(
+            ~F.col("now").eqNullSafe(F.col("version"))).select("ticker", "now"), "stale")
+        if stale.isEmpty():
             return 0
-        panel = read_panel(self.spark, self.panel_path).join(touched, "ticker", "left_semi")
-        rebuilt = bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
-        # The feature windows leave the rows hash partitioned by ticker, so each task writes
-        # only its own tickers' folders.
-        write_partitioned(rebuilt.select(*FEATURE_TABLE_COLUMNS), self.feature_path)
-        return touched.count()
+        panel = self.panel().join(stale, "ticker", "left_semi")
+        rebuilt = cut_lineage(bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
+                              .select(*FEATURE_TABLE_COLUMNS), "features")
+        write_partitioned(rebuilt, self.feature_path, cluster=True)
+        sizes = rebuilt.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+        stale.join(sizes, "ticker", "left").select(
+            "ticker", F.col("now").alias("version"), F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
+            F.lit(time.time_ns()).alias("step")).coalesce(1).write.mode("append").parquet(self.status_path)
+        return stale.count()
 
     def features(self) -> DataFrame:
-        return read_features(self.spark, self.feature_path, FEATURE_TABLE_COLUMNS)
+        """The feature table. Files of tickers that have lost all their rows are passed over."""
+        written = read_features(self.spark, self.feature_path, FEATURE_TABLE_COLUMNS)
+        return written.join(self._status().where("n_rows > 0").select("ticker"), "ticker", "left_semi")
 
     def panel(self) -> DataFrame:
         return read_panel(self.spark, self.panel_path)

@@ -1,8 +1,9 @@
 """Keep each ticker's latest moving averages and RSI current as bar versions stream in.
 
 A batch is upserted into the current panel; because scaling spans a ticker's whole history,
-every ticker whose panel changed gets its snapshot recomputed from its full panel, and only
-those tickers' partitions of the snapshot table are rewritten.
+every ticker in the batch gets its snapshot recomputed from its full panel, and only those tickers'
+partitions of the snapshot table are rewritten. A batch that failed half-way and is replayed finds
+its panel rows in place, but still brings the snapshot up to date.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ def run_latest_indicators(spark: SparkSession, source: str, root: str | None = N
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
-        touched = upsert_versions(session, batch, panel_path)
-        if touched is None:
+        tickers = cut_lineage(batch.select("ticker").distinct())
+        if tickers.isEmpty():
             return
-        panel = read_panel(session, panel_path).join(touched, "ticker", "left_semi")
+        upsert_versions(session, batch, panel_path)
+        panel = read_panel(session, panel_path).join(tickers, "ticker", "left_semi")
         write_partitioned(cut_lineage(snapshot(panel).select(*SNAPSHOT_COLUMNS)), snap_path, cluster=True)
 
     run_batches(bar_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
