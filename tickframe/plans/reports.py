@@ -15,19 +15,21 @@ ARRAY_TYPES = {"confusion_matrix": "array<array<bigint>>", "fpr": "array<double>
                "tpr": "array<double>"}
 INT_COLUMNS = {"best_hyperparameter", "model_rank", "model_rank_overall", "position"}
 STRING_COLUMNS = {"model", "ticker"}
+# White space at the ends of a ticker is part of it.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header; array columns become JSON arrays."""
     cols = [F.to_json(F.col(c)).alias(c) if c in ARRAY_TYPES else F.col(c) for c in df.columns]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.mode("overwrite").options(header=True, **EXACT_TEXT).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a report written by ``write_report`` back to typed columns."""
     columns = columns or REPORT_COLUMNS
     schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = spark.read.option("header", True).schema(schema).csv(path)
+    raw = spark.read.options(header=True, **EXACT_TEXT).schema(schema).csv(path)
     out = []
     for c in columns:
         if c in ARRAY_TYPES:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 HEADER = "date,open,high,low,close,volume"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MISSING = ["", "null", "N/A"]
 
 
@@ -26,7 +26,7 @@ def read_price_folder(spark: SparkSession, folder: str, pattern: str = "*.csv")
     """
     files = (spark.read.option("pathGlobFilter", pattern)
              .text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value"))
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
@@ -60,7 +60,7 @@ def parse_price_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (panel(ticker, date, open, high, low, close, volume),
              quarantine(file_name, line_no, line)).
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = (lines.withColumn("__text", text)
             .where((F.col("line_no") > 1) & (F.col("__text") != "") & ~F.col("__text").startswith("#")))
     parts = F.split(F.col("__text"), ",", -1)
