@@ -129,3 +129,40 @@ def test_minmax_global_and_rate_fraction(spark):
     scaled = [r.v for r in minmax_global(pct, ["v"]).collect()]
     assert scaled[2] is None and scaled[3] is None
     assert [scaled[i] for i in (0, 1, 4)] == pytest.approx([0.0, 0.5, 1.0], abs=1e-15)
+
+
+def test_ranks_have_no_gaps_or_repeats_in_large_results_from_several_files(spark, scratch_dir):
+    spark.range(100_000, numPartitions=7).select(
+        F.when(F.col("id") % 3 == 0, "KNN").otherwise("Logistic_reg").alias("model"), F.concat(F.lit("T"), "id").alias("ticker"),
+        (F.pmod(F.xxhash64("id"), F.lit(997)) / 997).alias("f1"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(89)) / 89).alias("auc"),
+        F.array(F.lit(0.0), F.rand(1), F.lit(1.0)).alias("fpr")).write.parquet(f"{scratch_dir}/results")
+    board = ranking.leaderboard(ranking.rank_results(spark.read.parquet(f"{scratch_dir}/results")))
+    for name in ("model_rank_overall", "position"):
+        assert tuple(board.agg(F.min(name), F.max(name), F.count_distinct(name)).first()) == (1, 100_000, 100_000)
+    assert ranking.top_n(board).count() == 20 and ranking.overall_top_n(board).count() == 20
+
+
+def test_report_keeps_white_space_around_tickers(spark, scratch_dir):
+    rows = spark.createDataFrame([("KNN", " A "), ("KNN", "XCBZ ")], "model string, ticker string")
+    write_report(rows, f"{scratch_dir}/report")
+    assert sorted(r.ticker for r in read_report(spark, f"{scratch_dir}/report", ["model", "ticker"]).collect()) == [" A ", "XCBZ "]
+
+
+def test_refresh_recovers_from_a_failed_write_and_forgets_lost_rows(spark, data_dir, monkeypatch):
+    from tickframe.plans import refresh
+    bars = tables.read_bars(spark, f"{data_dir}/sf0.001")
+    one = bars.groupBy("ticker").count().orderBy(F.desc("count"), "ticker").first().ticker
+    bars = bars.where(F.col("ticker") == one)
+    store = FeatureStore.create(spark, market_context(tables.read_context_series(spark, f"{data_dir}/sf0.001")))
+
+    def fail(*_args, **_kwargs):
+        raise OSError("disk full")
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "write_partitioned", fail)
+        with pytest.raises(OSError):
+            store.refresh(bars)
+    assert store.refresh(bars) == 1 and store.features().count() > 0
+    assert store.refresh(bars) == 0
+    # A restatement makes the volume constant, so it has no scale and no feature row is complete.
+    restated = bars.withColumns({"adj_volume": F.lit(5.0), "loaded_at": F.lit("2100-01-01").cast("timestamp")})
+    assert store.refresh(restated) == 1 and store.features().count() == 0

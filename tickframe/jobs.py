@@ -43,14 +43,18 @@ from tickframe.sources.listings import (
     listing_symbols, match_universe as match, union_listings as union_symbols,
     universe_coverage as coverage,
 )
-from tickframe.sources.price_files import file_tickers, parse_price_lines
+from tickframe.sources.price_files import file_ticker, file_tickers, parse_price_lines
 
 # Inputs --------------------------------------------------------------------------------------
 
 
-def _panel(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """The current bar panel, merged from the version log, restricted to ``columns``."""
+def _panel(spark: SparkSession, root: str, columns: list[str] | None = None,
+           tickers: DataFrame | None = None) -> DataFrame:
+    """The current bar panel, merged from the version log, restricted to ``columns`` and, before the
+    merge, to ``tickers``."""
     bars = tables.read_bars(spark, root)
+    if tickers is not None:
+        bars = bars.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     if columns is not None:
         bars = bars.select("ticker", "date", "loaded_at", "bar_id", *columns)
     panel = merge_versions(bars)
@@ -107,11 +111,8 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_prices(panel: DataFrame, watchlist: DataFrame, start=None, end=None) -> DataFrame:
-    """Current bars of the listed tickers in an inclusive date range (bounds optional).
-
-    A watchlist is a short, hand-kept list of symbols, so it is broadcast to the panel.
-    """
-    rows = panel.join(F.broadcast(watchlist.select("ticker").distinct()), "ticker", "left_semi")
+    """Current bars of the listed tickers in an inclusive date range (bounds optional)."""
+    rows = panel.join(watchlist.select("ticker").distinct(), "ticker", "left_semi")
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -119,10 +120,13 @@ def scan_prices(panel: DataFrame, watchlist: DataFrame, start=None, end=None) ->
     return rows
 
 
+def _watchlist_panel(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    watchlist = tables.read_watchlist(spark, root)
+    return scan_prices(_panel(spark, root, ADJUSTED_COLUMNS, watchlist), watchlist, start, end)
+
+
 def scan_watchlist_bars(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    panel = _panel(spark, root, ADJUSTED_COLUMNS)
-    return scan_prices(panel, tables.read_watchlist(spark, root), start, end).select(
-        "ticker", "date", *ADJUSTED_COLUMNS)
+    return _watchlist_panel(spark, root, start, end).select("ticker", "date", *ADJUSTED_COLUMNS)
 
 
 def scan_context_series(spark: SparkSession, root: str, codes=(BROAD, VOLATILITY, RATE),
@@ -427,23 +431,24 @@ def knn_validation_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate neighbour votes by random-projection buckets, with agreement to the exact vote."""
-    return models.approximate_knn_report(_bar_split(spark, root))
+    """One approximate neighbour vote per test row, from a bounded number of candidates."""
+    return knn.approximate_predictions(_bar_split(spark, root))
 
 
 # Watchlist and universe pipelines ------------------------------------------------------------
 
 
-def _watchlist_features(spark: SparkSession, root: str, forecast: bool = False) -> DataFrame:
-    panel = scan_prices(_panel(spark, root, ADJUSTED_COLUMNS), tables.read_watchlist(spark, root))
+def _watchlist_features(spark: SparkSession, root: str, forecast: bool = False, start=None, end=None) -> DataFrame:
+    panel = _watchlist_panel(spark, root, start, end)
     ctx = _context(spark, root)
     built = feat.forecast_features(panel, ctx) if forecast else feat.bar_features(panel, ctx)
     return cut_lineage(built)
 
 
-def evaluate_watchlist(spark: SparkSession, root: str) -> DataFrame:
-    """Both classifiers for every watchlist ticker; the report is written as CSV."""
-    perf = cut_lineage(models.evaluate(_watchlist_features(spark, root)))
+def evaluate_watchlist(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Both classifiers for every watchlist ticker, on bars from ``start`` to ``end``; the report is
+    written as CSV."""
+    perf = cut_lineage(models.evaluate(_watchlist_features(spark, root, start=start, end=end)))
     write_report(perf, new_table_path(spark, "watchlist_performance"))
     return perf
 
@@ -465,9 +470,10 @@ def evaluate_watchlist_next_day(spark: SparkSession, root: str) -> DataFrame:
 
 def _file_panel(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.read_price_file_lines(spark, root)
-    panel, _ = parse_price_lines(lines)
     universe = match(file_tickers(lines), union_symbols(tables.read_listings(spark, root)))
-    return panel.join(universe, "ticker", "left_semi")
+    listed = lines.join(universe, file_ticker(lines["file_name"]) == universe["ticker"], "left_semi")
+    panel, _ = parse_price_lines(listed)
+    return panel
 
 
 def _file_features(spark: SparkSession, root: str) -> DataFrame:
@@ -506,6 +512,17 @@ def screen_universe(spark: SparkSession, root: str) -> DataFrame:
     return board.orderBy("position").select(*RANKED_COLUMNS)
 
 
+def evaluate_universe_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day evaluation of every listed ticker with a price file: no look-ahead, time-ordered split,
+    ranked like the screen and written as CSV."""
+    panel = _file_panel(spark, root).withColumnsRenamed({c: f"adj_{c}" for c in feat.FILE_PRICES})
+    features = cut_lineage(feat.forecast_features(panel, _context(spark, root)))
+    perf = cut_lineage(models.evaluate(features, feat.feature_names(), "price_rise_next", split="chronological"))
+    ranked = cut_lineage(ranking.rank_results(perf)).select(*RANKED_COLUMNS)
+    write_report(ranked, new_table_path(spark, "universe_next_day"))
+    return ranked
+
+
 def filter_model_results(spark: SparkSession, root: str, model: str = "KNN") -> DataFrame:
     return ranking.filter_model(_screen(spark, root), model)
 
