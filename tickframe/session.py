@@ -86,6 +86,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current is not None:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tickframe-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
