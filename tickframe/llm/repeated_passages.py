@@ -5,8 +5,8 @@ count-min sketch sorts them out first:
 
 1. every partition sends its windows' cells of one wide sketch row, sorted and stored as gaps (two
    bytes a window). Merged over partitions, a cell counts at least as often as each window in it.
-2. cells counted twice or more are folded into a bitmap of fixed size, which every task gets. A
-   window that occurs in two documents always meets a set bit, so none is lost. If a corpus fills
+2. cells counted twice or more set two bits each in a bitmap of fixed size, which every task gets. A
+   window that occurs in two documents always meets set bits, so none is lost. If a corpus fills
    the bitmap, more windows pass than need to, and the result stays the same.
 3. the windows that pass are grouped exactly, by their 64-bit hash: a window is removed from a
    document if it also starts in one with a smaller id. Smallest ids are taken before the shuffle,
@@ -50,6 +50,13 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.uint64)[gaps != _GAP]
 
 
+def bit_places(cells: np.ndarray, shard_bits: int) -> list[np.ndarray]:
+    """The two bits that stand for a cell, both in its shard's part of the bitmap."""
+    width = BITMAP_BITS - shard_bits
+    shard = (cells >> np.uint64(CELL_BITS - shard_bits)).astype(np.int64) << width
+    return [shard | (words.mix(cells + np.uint64(salt)) >> np.uint64(64 - width)).astype(np.int64) for salt in (1, 1 << 40)]
+
+
 def _window_hashes(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, window hashes, row of each, position of each in its text) of slices of texts."""
     for row, _, data, offsets in words.text_slices(texts):
@@ -59,12 +66,11 @@ def _window_hashes(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarra
         yield row, hashes, rows, at - found.first[rows]
 
 
-def repeated_cells(docs: DataFrame, width: int) -> np.ndarray:
+def repeated_cells(docs: DataFrame, width: int, shard_bits: int) -> np.ndarray:
     """Bitmap of the sketch cells that two or more windows of ``docs`` (doc_id, text) share.
 
-    Cells are merged in as many ranges as the input has partitions, so a task's share stays even.
+    Cells are merged in 2**shard_bits ranges.
     """
-    shard_bits = min(16, max(5, docs.rdd.getNumPartitions().bit_length()))
     shard_width = CELL_BITS - shard_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,17 +85,18 @@ def repeated_cells(docs: DataFrame, width: int) -> np.ndarray:
             for _, hashes, _, _ in _window_hashes(batch["text"], width):
                 parts.append(hashes >> np.uint64(64 - CELL_BITS))
                 held += len(hashes)
-                if held > 6_000_000:
+                if held > 3_000_000:
                     yield shards(parts)
                     parts, held = [], 0
         if parts:
             yield shards(parts)
 
-    def merge(_key: tuple, table: pa.Table) -> pa.Table:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
         cells = np.sort(np.concatenate([unpack(x.as_buffer()) for x in table["cells"]]))
-        repeated = cells[1:][cells[1:] == cells[:-1]] >> np.uint64(CELL_BITS - BITMAP_BITS)
+        repeated = cells[1:][cells[1:] == cells[:-1]] + (np.uint64(key[0].as_py()) << np.uint64(shard_width))
         bits = np.zeros(1 << (BITMAP_BITS - shard_bits), dtype=bool)
-        bits[repeated.astype(np.int64)] = True
+        for place in bit_places(repeated, shard_bits):
+            bits[place & (len(bits) - 1)] = True
         return pa.table({"shard": table["shard"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     counted = docs.where("doc_id is not null").mapInArrow(count, "shard int, cells binary")
@@ -101,15 +108,17 @@ def repeated_cells(docs: DataFrame, width: int) -> np.ndarray:
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, positions): where windows start that also start in a document with a smaller id."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width))
+    # As many ranges as the input has partitions, so that a task's share of the sketch stays even.
+    shard_bits = min(16, max(5, docs.rdd.getNumPartitions().bit_length()))
+    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, shard_bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for row, hashes, rows, positions in _window_hashes(batch["text"], width):
-                cell = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                on = np.flatnonzero((bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1)
+                one, two = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 for at in bit_places(hashes >> np.uint64(64 - CELL_BITS), shard_bits))
+                on = np.flatnonzero(one & two)
                 for i in range(0, len(on), ROWS_IN_A_BATCH):
                     part = on[i:i + ROWS_IN_A_BATCH]
                     yield pa.RecordBatch.from_arrays(
@@ -117,8 +126,8 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                         ["window", "doc_id", "position"])
 
     found = docs.where("doc_id is not null").mapInArrow(pick, "window long, doc_id long, position int")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return found.join(first.select("window", "first"), "window").where("doc_id > first").groupBy("doc_id").agg(
+    first = found.groupBy("window").agg(F.min("doc_id").alias("first"))
+    return found.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(
         F.collect_list("position").alias("positions"))
 
 
