@@ -1,6 +1,7 @@
 """Written tables: upserts, incremental refresh, reports, price files and ranking."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,23 @@ def test_refresh_recovers_from_a_failed_write_and_forgets_lost_rows(spark, data_
     # A restatement makes the volume constant, so it has no scale and no feature row is complete.
     restated = bars.withColumns({"adj_volume": F.lit(5.0), "loaded_at": F.lit("2100-01-01").cast("timestamp")})
     assert store.refresh(restated) == 1 and store.features().count() == 0
+
+
+def test_an_upsert_cut_short_is_finished_by_the_next_one(spark, data_dir, scratch_dir, monkeypatch):
+    from tickframe.plans import store
+    bars = tables.read_bars(spark, os.path.join(data_dir, "sf0.001")).where("ticker is not null")
+    path = os.path.join(scratch_dir, "panel")
+    upsert_versions(spark, bars, path)
+    later = bars.limit(1).withColumn("loaded_at", F.lit("2100-01-01").cast("timestamp"))
+    lost = os.path.join(path, f"ticker={later.first().ticker}")
+
+    def fail(*_args, **_kwargs):
+        shutil.rmtree(lost)         # old files go before new ones come
+        raise OSError("disk full")
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "write_partitioned", fail)
+        with pytest.raises(OSError):
+            upsert_versions(spark, later, path)
+    upsert_versions(spark, later, path)
+    cols = ["ticker", "date", "bar_id", "loaded_at"]
+    assert key_rows(read_panel(spark, path), cols) == key_rows(merge_bar_versions(bars.union(later)), cols)
