@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import finite_or_null
+from tickframe.operators import adjustment
 from tickframe.operators import indicators as ind
 from tickframe.operators import knn
 from tickframe.operators import ranking
@@ -31,7 +32,7 @@ from tickframe.operators.versions import (
     ADJUSTED_COLUMNS, bar_quality_report as quality_report, late_bar_corrections as corrections,
     merge_bar_versions as merge_versions, non_finite_counts, quarantine_bad_bars as quarantine,
 )
-from tickframe.plans import models
+from tickframe.plans import forecasting, models
 from tickframe.plans import features as feat
 from tickframe.plans.reports import read_report, write_report
 from tickframe.plans.store import (
@@ -43,7 +44,7 @@ from tickframe.sources.listings import (
     listing_symbols, match_universe as match, union_listings as union_symbols,
     universe_coverage as coverage,
 )
-from tickframe.sources.price_files import file_ticker, file_tickers, parse_price_lines
+from tickframe.sources.price_files import file_ticker, file_tickers, parse_price_lines, read_price_folder
 
 # Inputs --------------------------------------------------------------------------------------
 
@@ -76,17 +77,13 @@ def _bar_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.bar_features(panel, _context(spark, root))
 
 
-def _written_bar_features(spark: SparkSession, root: str) -> DataFrame:
-    """The bar feature table, written once and read back (the lineage stops there)."""
-    path = new_table_path(spark, "bar_features")
-    write_features(_bar_features(spark, root), path)
-    return read_features(spark, path, ["ticker", "date", *feat.feature_names(), "price_rise"])
+def _bar_split(spark: SparkSession, root: str) -> DataFrame:
+    """Split feature vectors, stored once: fitting and scoring both read them."""
+    return cut_lineage(models.split_vectors(_bar_features(spark, root)), "split")
 
 
-def _bar_split(spark: SparkSession, root: str) -> DataFrame:
-    # Read from the written feature table: recomputing the split (one window per ticker) in
-    # each model branch is cheaper than writing it once more.
-    return models.split_vectors(_written_bar_features(spark, root))
+def _forecast_features(spark: SparkSession, root: str, keep_last: bool = False) -> DataFrame:
+    return feat.forecast_features(_panel(spark, root, ADJUSTED_COLUMNS), _context(spark, root), keep_last)
 
 
 # Scans, sources and cleaning -----------------------------------------------------------------
@@ -150,6 +147,11 @@ def merge_bar_versions(spark: SparkSession, root: str) -> DataFrame:
     return read_panel(spark, path)
 
 
+def rebuild_adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted prices worked out from raw bars, next to the vendor's."""
+    return adjustment.rebuild_adjusted_prices(_panel(spark, root))
+
+
 def null_non_finite_bars(spark: SparkSession, root: str) -> DataFrame:
     return non_finite_counts(tables.read_bars(spark, root))
 
@@ -301,7 +303,10 @@ def approx_active_tickers_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_bar_features(spark: SparkSession, root: str) -> DataFrame:
-    return _written_bar_features(spark, root)
+    """Write the feature table, partitioned by ticker, and return it."""
+    path = new_table_path(spark, "bar_features")
+    write_features(_bar_features(spark, root), path)
+    return read_features(spark, path, ["ticker", "date", *feat.feature_names(), "price_rise"])
 
 
 def forward_fill_features(spark: SparkSession, root: str) -> DataFrame:
@@ -310,24 +315,23 @@ def forward_fill_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:
-    panel = _panel(spark, root, ADJUSTED_COLUMNS)
-    return feat.forecast_features(panel, _context(spark, root))
+    return _forecast_features(spark, root)
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
-    return feat.feature_vectors(_written_bar_features(spark, root))
+    return feat.feature_vectors(_bar_features(spark, root))
 
 
 def eligible_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return split_sizes(_written_bar_features(spark, root))
+    return split_sizes(_bar_features(spark, root))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    return shuffled_split(_written_bar_features(spark, root)).select("ticker", "date", "is_test")
+    return shuffled_split(_bar_features(spark, root)).select("ticker", "date", "is_test")
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
-    return chrono_split(_written_bar_features(spark, root)).select("ticker", "date", "is_test")
+    return chrono_split(_bar_features(spark, root)).select("ticker", "date", "is_test")
 
 
 # Signal metrics ------------------------------------------------------------------------------
@@ -335,7 +339,7 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _signal_counts(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts of the stochastic-crossover signal (k_crossover > 0) per ticker."""
-    f = _written_bar_features(spark, root)
+    f = _bar_features(spark, root)
     pred = f.select("ticker", "price_rise", (F.col("k_crossover") > 0).cast("int").alias("predicted"))
     return cut_lineage(confusion_counts(pred))
 
@@ -453,6 +457,22 @@ def evaluate_watchlist(spark: SparkSession, root: str, start=None, end=None) ->
     return perf
 
 
+PERIODS = (("2000-01-01", "2019-01-10"), ("2019-01-11", "2020-12-31"))
+
+
+def evaluate_watchlist_by_period(spark: SparkSession, root: str, periods=PERIODS) -> DataFrame:
+    """The watchlist evaluation within each inclusive date range, from that range's bars and market
+    data alone."""
+    out = None
+    for start, end in periods:
+        context = tables.read_context_series(spark, root).where(F.col("obs_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        built = feat.bar_features(_watchlist_panel(spark, root, start, end), market_context(context))
+        part = models.evaluate(cut_lineage(built)).select(
+            F.lit(start).cast("date").alias("start_date"), F.lit(end).cast("date").alias("end_date"), *REPORT_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def write_performance_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the watchlist report as CSV and return it read back from the file."""
     perf = models.evaluate(_watchlist_features(spark, root))
@@ -468,11 +488,14 @@ def evaluate_watchlist_next_day(spark: SparkSession, root: str) -> DataFrame:
     return models.evaluate(features, names, "price_rise_next", split="chronological")
 
 
+def _listed_lines(lines: DataFrame, symbols: DataFrame) -> DataFrame:
+    universe = match(file_tickers(lines), symbols)
+    return lines.join(universe, file_ticker(lines["file_name"]) == universe["ticker"], "left_semi")
+
+
 def _file_panel(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.read_price_file_lines(spark, root)
-    universe = match(file_tickers(lines), union_symbols(tables.read_listings(spark, root)))
-    listed = lines.join(universe, file_ticker(lines["file_name"]) == universe["ticker"], "left_semi")
-    panel, _ = parse_price_lines(listed)
+    panel, _ = parse_price_lines(_listed_lines(lines, union_symbols(tables.read_listings(spark, root))))
     return panel
 
 
@@ -492,7 +515,10 @@ def _file_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _screen(spark: SparkSession, root: str) -> DataFrame:
     """Unranked (model, ticker) rows of the universe screen, materialised."""
-    split = _file_split(spark, root)
+    return _screen_split(_file_split(spark, root))
+
+
+def _screen_split(split: DataFrame) -> DataFrame:
     logistic = models.logistic_performance(split)
     nearest, _ = models.knn_performance(split)
     return cut_lineage(logistic.unionByName(nearest).select(*REPORT_COLUMNS))
@@ -504,7 +530,24 @@ def _ranked_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_universe(spark: SparkSession, root: str) -> DataFrame:
     """Rank every universe result and write the full and top-20 reports as CSV."""
-    board = _ranked_screen(spark, root)
+    return _write_screen_reports(spark, _ranked_screen(spark, root))
+
+
+def screen_price_folder(spark: SparkSession, prices: str, listing_files: list[str], context: DataFrame) -> DataFrame:
+    """The universe screen of a folder of CSV price files against exchange listings in CSV files.
+
+    ``context`` holds the market series. Lines that do not parse are written as a quarantine table.
+    """
+    symbols = union_symbols(*[tables.read_symbols(prepare(spark), path) for path in listing_files])
+    lines = cut_lineage(_listed_lines(read_price_folder(spark, prices), symbols), "price_lines")
+    panel, bad = parse_price_lines(lines)
+    write_table(bad, new_table_path(spark, "file_quarantine"))
+    features = feat.file_features(panel, market_context(context))
+    split = cut_lineage(models.split_vectors(features, feat.feature_names(feat.FILE_PRICES, "close_pct_chg")), "split")
+    return _write_screen_reports(spark, cut_lineage(ranking.leaderboard(ranking.rank_results(_screen_split(split)))))
+
+
+def _write_screen_reports(spark: SparkSession, board: DataFrame) -> DataFrame:
     full_path = new_table_path(spark, "universe_performance")
     write_report(board.orderBy("position").select(*RANKED_COLUMNS), full_path)
     write_report(ranking.top_n(board).orderBy("position").select(*RANKED_COLUMNS, "position"),
@@ -512,6 +555,30 @@ def screen_universe(spark: SparkSession, root: str) -> DataFrame:
     return board.orderBy("position").select(*RANKED_COLUMNS)
 
 
+def evaluate_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """Watchlist and universe reports with the table ``logistic_models`` in place of fitted models.
+
+    A model counts if its intercept and as many coefficients as there are features are finite.
+    """
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    width = len(feat.feature_names())
+    stored = tables.read_table(spark, root, "logistic_models").where(
+        number(F.col("intercept")) & (F.size("coefficients") == width) & F.forall("coefficients", number)).select(
+        "ticker", "intercept", "coefficients")
+
+    def report(split: DataFrame) -> DataFrame:
+        split = cut_lineage(split, "split")
+        nearest, _ = models.knn_performance(split)
+        scored = models.performance_table(models.logistic_predictions(split, stored), models.LOGISTIC)
+        return cut_lineage(scored.unionByName(nearest).select(*REPORT_COLUMNS))
+
+    watchlist = report(models.split_vectors(_watchlist_features(spark, root))).withColumns(
+        {name: F.lit(None).cast("int") for name in ("model_rank", "model_rank_overall")})
+    universe = ranking.rank_results(report(_file_split(spark, root)))
+    return watchlist.select(F.lit("watchlist").alias("report"), *RANKED_COLUMNS).unionByName(
+        universe.select(F.lit("universe").alias("report"), *RANKED_COLUMNS))
+
+
 def evaluate_universe_next_day(spark: SparkSession, root: str) -> DataFrame:
     """Next-day evaluation of every listed ticker with a price file: no look-ahead, time-ordered split,
     ranked like the screen and written as CSV."""
@@ -590,6 +657,24 @@ def degenerate_ticker_status(spark: SparkSession, root: str) -> DataFrame:
                        F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"))
 
 
+# Forecasting ---------------------------------------------------------------------------------
+
+
+def forecast_next_day(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each ticker's close will rise on the bar after its last one."""
+    return forecasting.forecast_next_day(cut_lineage(_forecast_features(spark, root, keep_last=True)))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day forecasts with a model refitted every month, against holding the ticker."""
+    return forecasting.walk_forward_backtest(_forecast_features(spark, root), _panel(spark, root, ["adj_close"]))
+
+
+def evaluate_pooled_model(spark: SparkSession, root: str) -> DataFrame:
+    """One next-day model for all tickers, tested on the latest days."""
+    return forecasting.evaluate_pooled_model(_forecast_features(spark, root))
+
+
 # Incremental and streaming -------------------------------------------------------------------
 
 

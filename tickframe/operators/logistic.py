@@ -26,14 +26,14 @@ def _objective(theta: np.ndarray, xa: np.ndarray, sign: np.ndarray, c: float) ->
 
 
 def newton_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int = 200,
-               tol: float = 1e-10) -> np.ndarray:
-    """Minimise the regularised logistic loss; returns [b, w1, ..., wd]."""
+               tol: float = 1e-10, start: np.ndarray | None = None) -> np.ndarray:
+    """Minimise the regularised logistic loss; returns [b, w1, ..., wd]. ``start`` is a guess."""
     n, d = x.shape
     xa = np.hstack([np.ones((n, 1)), x])
     sign = np.where(y > 0, 1.0, -1.0)
     penal = np.ones(d + 1)
     penal[0] = 0.0
-    theta = np.zeros(d + 1)
+    theta = np.zeros(d + 1) if start is None else start
     f = _objective(theta, xa, sign, c)
     for _ in range(max_iter):
         z = xa @ theta
@@ -103,3 +103,75 @@ def predict_logistic(test: DataFrame, models: DataFrame, d: int = 22, by: str =
     return joined.select(by, "date", F.col("label").alias("price_rise"),
                          (s > 0).cast("int").alias("predicted"))
 
+
+def fit_by_month(rows: DataFrame, c: float = 1.0) -> DataFrame:
+    """A model for every (ticker, month) of the rows, fitted on the ticker's rows dated before it.
+
+    Months whose earlier rows hold one class only get no model. A ticker's months are fitted in one
+    task (its rows are bounded by its trading days), each starting from the month before.
+    """
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        x = np.stack(pdf["features"].to_numpy()).astype(float)
+        y = pdf["label"].to_numpy(dtype=float)
+        out, theta = [], None
+        for month, n in zip(*np.unique(pdf["month"].to_numpy(), return_index=True)):
+            if n and y[:n].min() < y[:n].max():
+                theta = newton_fit(x[:n], y[:n], c, start=theta)
+                out.append((pdf["ticker"].iloc[0], month, float(theta[0]), theta[1:].tolist()))
+        return pd.DataFrame(out, columns=["ticker", "month", "intercept", "coefficients"])
+
+    dated = rows.select("ticker", "date", F.trunc("date", "month").alias("month"), "features", "label")
+    return dated.groupBy("ticker").applyInPandas(
+        fit, "ticker string, month date, intercept double, coefficients array<double>")
+
+
+def fit_pooled(train: DataFrame, d: int = 22, c: float = 1.0, max_iter: int = 100) -> np.ndarray | None:
+    """One model [b, w1, ..., wd] for all rows (features, label) together; None with one class only.
+
+    Each Newton step is one pass over the rows: tasks add up the loss, its gradient and its curvature,
+    and only those few hundred sums leave them. ``train`` is read once a step, so it should be stored.
+    """
+    classes = train.agg(F.min("label"), F.max("label")).first()
+    if classes[0] == classes[1]:
+        return None
+    upper = np.triu_indices(d + 1)
+
+    def sums(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add_up(batches):
+            total = np.zeros(1 + (d + 1) + len(upper[0]))
+            for pdf in batches:
+                if len(pdf):
+                    x = np.hstack([np.ones((len(pdf), 1)), np.stack(pdf["features"].to_numpy())])
+                    y = pdf["label"].to_numpy(dtype=float)
+                    z = x @ theta
+                    p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                    curvature = (x * (p * (1.0 - p))[:, None]).T @ x
+                    loss = np.logaddexp(0.0, np.where(y > 0, -z, z)).sum()
+                    total += np.concatenate([[loss], x.T @ (p - y), curvature[upper]])
+            yield pd.DataFrame({"place": np.arange(len(total), dtype=np.int32), "value": total})
+
+        parts = train.select("features", "label").mapInPandas(add_up, "place int, value double")
+        rows = parts.groupBy("place").agg(F.sum("value")).collect()         # one row per place
+        total = c * np.array([value for _, value in sorted(rows)])
+        curvature = np.zeros((d + 1, d + 1))
+        curvature[upper] = total[d + 2:]
+        curvature = curvature + np.triu(curvature, 1).T
+        penalised = np.append(0.0, theta[1:])
+        return (total[0] + 0.5 * float(penalised @ penalised), total[1:d + 2] + penalised,
+                curvature + np.diag(np.append(1e-12, np.ones(d))))
+
+    theta = np.zeros(d + 1)
+    loss, gradient, curvature = sums(theta)
+    step = np.linalg.solve(curvature, gradient)
+    for _ in range(max_iter):
+        if float(gradient @ step) <= 1e-12:         # twice the loss still to be won
+            break
+        new_loss, new_gradient, new_curvature = sums(theta - step)
+        if new_loss <= loss * (1 + 1e-12):
+            theta, loss, gradient, curvature = theta - step, new_loss, new_gradient, new_curvature
+            step = np.linalg.solve(curvature, gradient)
+        else:
+            step = 0.5 * step
+    return theta

@@ -676,3 +676,17 @@ ORACLES.update({
     "best_k_distribution": BEST_K_DISTRIBUTION_SQL,
     "degenerate_ticker_status": DEGENERATE_TICKER_STATUS_SQL,
 })
+
+
+# Adjusted prices ----------------------------------------------------------------------------------
+
+REBUILD_ADJUSTED_PRICES_SQL = _with([_PANEL], """
+SELECT ticker, date, open / f AS adj_open, high / f AS adj_high, low / f AS adj_low, close / f AS adj_close,
+  volume * f AS adj_volume, CASE WHEN adj_close <> 0 THEN close / f / adj_close END AS vendor_ratio
+FROM (SELECT *, coalesce(product(event) OVER (PARTITION BY ticker ORDER BY date
+                ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS f
+      FROM (SELECT *, CASE WHEN split_ratio > 0 THEN split_ratio ELSE 1 END
+                    * CASE WHEN ex_dividend > 0 AND close > 0 THEN 1 + ex_dividend / close ELSE 1 END AS event
+            FROM panel) e) t""")
+
+ORACLES["rebuild_adjusted_prices"] = REBUILD_ADJUSTED_PRICES_SQL

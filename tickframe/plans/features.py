@@ -35,13 +35,14 @@ def feature_names(prices: list[str] = ADJUSTED_PRICES, change: str = "adj_close_
 def raw_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUSTED_PRICES,
                  close: str = "adj_close", change: str = "adj_close_pct_chg",
                  label: str = "price_rise", horizon: int = 0, scaling: str = "full",
-                 by: str = "ticker") -> DataFrame:
+                 by: str = "ticker", keep_last: bool = False) -> DataFrame:
     """Every panel row with its features and label, before filling and dropping.
 
     ``scaling="full"`` scales each price column over the ticker's whole history;
     ``"expanding"`` uses only the history up to each row (no look-ahead). ``horizon=0``
     labels a bar by its own move; ``horizon=1`` by the next bar's move, dropping each
-    ticker's last bar. Infinite values are already null.
+    ticker's last bar, or with ``keep_last`` leaving it without a label. Infinite values are
+    already null.
 
     The same definitions as the single-indicator operators, grouped into a few projections by
     dependency depth so the plan stays shallow.
@@ -137,7 +138,9 @@ def raw_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUS
 
     df = df.withColumns({f"ewm_{s}": F.last(F.col(f"__raw{s}"), ignorenulls=True).over(running(w))
                          for s in EWM_SPANS})
-    if horizon:
+    if horizon and keep_last:
+        df = df.withColumn(label, F.when(F.col("__has_next"), F.col(label)))
+    elif horizon:
         df = df.where("__has_next")
     names = feature_names(prices, change)
     out = {c: finite_or_null(c) for c in names if c != "macd"}
@@ -173,12 +176,12 @@ def forward_filled_features(panel: DataFrame, context: DataFrame, **kw) -> DataF
 def build_features(panel: DataFrame, context: DataFrame, prices: list[str] = ADJUSTED_PRICES,
                    close: str = "adj_close", change: str = "adj_close_pct_chg",
                    label: str = "price_rise", horizon: int = 0, scaling: str = "full",
-                   by: str = "ticker") -> DataFrame:
+                   by: str = "ticker", keep_last: bool = False) -> DataFrame:
     """The cleaned feature table: raw features, filled forward, rows with a missing feature
     dropped. A ticker with under 100 bars or a constant scaled column has no rows."""
     names = feature_names(prices, change)
     filled = forward_filled_features(panel, context, prices=prices, close=close, change=change,
-                                     label=label, horizon=horizon, scaling=scaling, by=by)
+                                     label=label, horizon=horizon, scaling=scaling, by=by, keep_last=keep_last)
     out = drop_incomplete(filled, names)
     return out.withColumn(label, F.col(label).cast("int"))
 
@@ -193,9 +196,11 @@ def file_features(panel: DataFrame, context: DataFrame) -> DataFrame:
     return build_features(panel, context, prices=FILE_PRICES, close="close", change="close_pct_chg")
 
 
-def forecast_features(panel: DataFrame, context: DataFrame) -> DataFrame:
-    """Features without look-ahead: expanding scaling and the next-day label."""
-    return build_features(panel, context, label="price_rise_next", horizon=1, scaling="expanding")
+def forecast_features(panel: DataFrame, context: DataFrame, keep_last: bool = False) -> DataFrame:
+    """Features without look-ahead: expanding scaling and the next-day label. With ``keep_last``
+    each ticker's last bar stays, with a null label."""
+    return build_features(panel, context, label="price_rise_next", horizon=1, scaling="expanding",
+                          keep_last=keep_last)
 
 
 def feature_vectors(features: DataFrame, names: list[str] | None = None,
