@@ -10,8 +10,8 @@ Cumulative words over a source of any size come from sums over slices of its ord
 has to see a whole source. All steps are DataFrame operations on ids and sizes; texts stay where they are.
 
 Defined results: null texts have size 0 and are never taken; a null source is a source of its own; rows with a
-null id are left out of a mix; the
-last copy a source needs may be cut short, so that its words meet the target to the word.
+null id are left out of a mix; rows that share an id are planned and taken each by itself; the last copy a source
+needs may be cut short, so that its words meet the target to the word.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ def training_time(share: Column, schedule: Column) -> Column:
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights=rotating_weights) -> DataFrame:
     """One row per document: doc_id, size, source_size, target (its source's words in the mix), taken
-    (the document's words in the mix) and copies, an array of struct(taken, time).
+    (the document's words in the mix), copies, an array of struct(taken, time), and content, a hash that
+    tells rows with the same doc_id apart.
 
     ``weights`` adds weight and schedule to a table of source_key and source_size.
     """
@@ -91,6 +92,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         F.struct(F.lit(0).alias("missing"), F.col(source_col).cast("string").alias("name")))
     order = F.xxhash64(F.col(id_col), F.lit(3))
     sized = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), key.alias("source_key"), word_count(F.col(text_col)).alias("size"),
+                                    F.xxhash64(text_col, source_col).alias("content"),
                                     order.alias("order"), F.pmod(F.shiftright(order, 40), F.lit(SLICES)).alias("slice")), "sizes")
 
     slices = sized.groupBy("source_key", "slice").agg(F.sum("size").alias("slice_size"))
@@ -99,7 +101,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     sources = sources.select("source_key", "schedule").join(source_targets(sources), "source_key")
     earlier = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).join(sources, "source_key")
-    inside = Window.partitionBy("source_key", "slice").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source_key", "slice").orderBy("order", "doc_id", "content").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("end", F.sum("size").over(inside)).join(offsets, ["source_key", "slice"]).withColumn(
         "start", F.col("slice_start") + F.col("end") - F.col("size"))
 
@@ -109,13 +111,13 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         return F.struct(taken.alias("taken"), training_time(F.try_divide(start + taken / 2, F.col("target")), F.col("schedule")).alias("time"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_COPIES - 1)), copy), lambda c: c["taken"] > 0)
-    return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies")).select(
-        "doc_id", "size", "source_size", "target", F.coalesce(F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["taken"]), F.lit(0)).alias("taken"), "copies")
+    return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies"), "content").select(
+        "doc_id", "size", "source_size", "target", F.coalesce(F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["taken"]), F.lit(0)).alias("taken"), "copies", "content")
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:
     """The mix of the whole ``documents`` table, in order of each document's first use in training."""
-    plan = plan_mix(prepare(spark).read.parquet(f"{folder}/documents.parquet")).withColumn("time", F.array_min("copies.time"))
+    plan = plan_mix(prepare(spark).read.parquet(f"{folder}/documents.parquet")).drop("content").withColumn("time", F.array_min("copies.time"))
     return plan.repartitionByRange("time", "doc_id").sortWithinPartitions("time", "doc_id")
 
 
@@ -124,10 +126,16 @@ def mix(spark, docs: DataFrame, folder: str) -> DataFrame:
 
     A copy that is cut short has its first words, joined by one space.
     """
-    plan = plan_mix(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size"), F.explode("copies").alias("mixed_copy"))
-    rows = docs.join(plan, docs["doc_id"] == plan["mixed_id"])
-    taken = plan["mixed_copy"]["taken"]
-    text = F.when(taken < plan["mixed_size"], F.array_join(F.slice(word_list(docs["text"]), F.lit(1), taken.cast("int")), " ")).otherwise(docs["text"])
-    time = free_name(docs, "mixed_time")
-    ordered = rows.select(*with_text(docs, text), plan["mixed_copy"]["time"].alias(time))
+    plan = plan_mix(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("mixed_id")).agg(
+        F.array_sort(F.collect_list(F.struct("content", "size", "copies"))).alias("mixed_rows"))
+    place, size, copy, time = (free_name(docs, name) for name in ("mixed_place", "mixed_size", "mixed_copy", "mixed_time"))
+    # Rows that share an id stand in the same order here and in the plan.
+    same_id = Window.partitionBy(docs["doc_id"]).orderBy(F.xxhash64(docs["text"], docs["source"]))
+    placed = docs.where(docs["doc_id"].isNotNull()).withColumn(place, F.row_number().over(same_id))
+    own = F.get(plan["mixed_rows"], F.col(place) - 1)
+    rows = placed.join(plan, docs["doc_id"] == plan["mixed_id"]).select(
+        *[docs[c] for c in docs.columns], own["size"].alias(size), F.explode(own["copies"]).alias(copy))
+    taken = F.col(copy)["taken"]
+    text = F.when(taken < F.col(size), F.array_join(F.slice(word_list(docs["text"]), F.lit(1), taken.cast("int")), " ")).otherwise(docs["text"])
+    ordered = rows.select(*with_text(docs, text), F.col(copy)["time"].alias(time))
     return ordered.repartitionByRange(time, "doc_id").sortWithinPartitions(time, "doc_id").drop(time)
