@@ -13,7 +13,8 @@ count-min sketch sorts them out first:
    so a passage that millions of documents share costs one row a task there.
 
 Defined results: a null text has no words; texts shorter than a window stay as they are; rows with a
-null id are compared with nothing and stay as they are; ids are expected to be unique.
+null id are compared with nothing and stay as they are; texts that share an id are not compared with
+each other.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import words
@@ -106,8 +107,13 @@ def repeated_cells(docs: DataFrame, width: int, shard_bits: int) -> np.ndarray:
     return bitmap.ravel()
 
 
+def text_tag(text: Column) -> Column:
+    """32 bits that tell texts with the same id apart."""
+    return F.coalesce(F.crc32(text), F.lit(0))
+
+
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, positions): where windows start that also start in a document with a smaller id."""
+    """(doc_id, tag, positions): where windows start that also start in a document with a smaller id."""
     # As many ranges as the input has partitions, so that a task's share of the sketch stays even.
     shard_bits = min(16, max(5, docs.rdd.getNumPartitions().bit_length()))
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, shard_bits))
@@ -115,20 +121,22 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, tags = batch["doc_id"].to_numpy(), batch["tag"].to_numpy() << 32
             for row, hashes, rows, positions in _window_hashes(batch["text"], width):
                 one, two = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 for at in bit_places(hashes >> np.uint64(64 - CELL_BITS), shard_bits))
                 on = np.flatnonzero(one & two)
                 for i in range(0, len(on), ROWS_IN_A_BATCH):
                     part = on[i:i + ROWS_IN_A_BATCH]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[part].view(np.int64)), pa.array(ids[row + rows[part]]), pa.array(positions[part].astype(np.int32))],
-                        ["window", "doc_id", "position"])
+                        [pa.array(hashes[part].view(np.int64)), pa.array(ids[row + rows[part]]), pa.array(tags[row + rows[part]] | positions[part])],
+                        ["window", "doc_id", "place"])
 
-    found = docs.where("doc_id is not null").mapInArrow(pick, "window long, doc_id long, position int")
+    # A place is the text's tag and the position in it: one number, so that rows stay short.
+    tagged = docs.where("doc_id is not null").withColumn("tag", text_tag(F.col("text")))
+    found = tagged.mapInArrow(pick, "window long, doc_id long, place long")
     first = found.groupBy("window").agg(F.min("doc_id").alias("first"))
-    return found.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_list("position").alias("positions"))
+    return found.join(first, "window").where("doc_id > first").groupBy("doc_id", F.shiftrightunsigned("place", 32).alias("tag")).agg(
+        F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("positions"))
 
 
 def _cut(texts: pa.Array, positions: pa.Array, widths: pa.Array) -> pa.Array:
@@ -169,7 +177,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found = repeated_windows(texts, width)
-    rows = docs.join(found, docs[id_col].cast("long") == found["doc_id"], "left")
+    rows = docs.join(found, (docs[id_col].cast("long") == found["doc_id"]) & (text_tag(docs[text_col]) == found["tag"]), "left")
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long, kept_sha256 string")
     return rows.select(*[docs[c] for c in docs.columns], cut(docs[text_col], found["positions"], F.lit(width)).alias(result))
 
