@@ -16,7 +16,7 @@ pairs within a group are never listed:
 
 Defined results: texts are compared with A-Z in lower case; a text with fewer words than a shingle
 has its whole sequence as the one shingle; without words a document is linked with nothing; rows
-with a null id are kept and belong to no component.
+with a null id are kept and belong to no component; texts that share an id share the links found for it.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm import words
 from tickframe.llm.components import connected_components
+from tickframe.llm.expressions import free_name
 from tickframe.session import cut_lineage, prepare
 
 BANDS, ROWS = 25, 6                     # finds a pair of similarity 0.8 with probability 0.9995
@@ -205,6 +206,11 @@ def near_duplicate_documents(spark, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class (five-word shingles), all columns kept."""
+    """``docs`` with one document of each near-duplicate class (five-word shingles), all columns kept.
+    Of rows with the same id and text, one stays."""
     copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("near_copy_id"))
-    return docs.join(copies, docs["doc_id"].cast("long") == copies["near_copy_id"], "left_anti")
+    distinct = docs.join(copies, docs["doc_id"].cast("long") == copies["near_copy_id"], "left_anti")
+    turn = free_name(docs, "turn")
+    hashable = [docs[name] for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    same_row = Window.partitionBy(docs["doc_id"], F.xxhash64(docs["text"])).orderBy(F.xxhash64(*hashable))
+    return distinct.withColumn(turn, F.row_number().over(same_row)).where(F.col(turn) == 1).drop(turn)
