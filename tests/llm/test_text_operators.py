@@ -181,6 +181,21 @@ def test_repeated_passages_equal_brute_force(spark, docs):
     assert all(cut[i].text == texts[i] for i in want if not want[i][1]) and cut[0].kept_text == 1
 
 
+def test_rows_that_share_an_id_keep_their_own_results(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = own("shared", 20)
+    rows = [(1, own("a", 30) + " " + shared, "x"), (5, own("b", 40), "x"), (5, shared + " " + own("c", 9), "y"), (5, shared + " " + own("c", 9), "y"),
+            (None, own("d", 25), None), (None, own("e", 25), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("extra", F.create_map(F.lit("k"), F.lit(1)))
+    cut = sorted((r.doc_id or 0, r.text) for r in repeated_passages.without_repeats(spark, table, "").collect())
+    assert cut == sorted([(1, rows[0][1]), (5, rows[1][1]), (5, own("c", 9)), (5, own("c", 9)), (0, rows[4][1]), (0, rows[5][1])])
+    kept = sorted((r.doc_id or 0, r.text) for r in near_duplicates.drop_near_duplicates(spark, table, "").collect())
+    assert kept == sorted({(i or 0, text) for i, text, _ in rows})
+    plan = mixture.plan_mix(table).where("doc_id is not null").groupBy("doc_id").agg(F.sum("taken")).collect()
+    mixed = mixture.mix(spark, table, "").groupBy("doc_id").agg(F.sum(mixture.word_count(F.col("text")))).collect()
+    assert dict(map(tuple, mixed)) == {i: taken for i, taken in plan if taken}
+
+
 def test_quality_statistics_equal_plain_python(docs):
     rows = {r.doc_id: r for r in quality.assess(docs).collect()}
     for i, text in enumerate(made_up_texts()):
