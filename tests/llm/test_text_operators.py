@@ -215,6 +215,17 @@ def test_lines_that_many_documents_of_a_host_share_are_removed(spark):
     assert quality.shared_lines(table, most=5).count() == 0
 
 
+def test_the_same_mix_of_documents_gets_the_same_verdicts_at_every_size(spark):
+    # Of 100 documents, 12 consist mostly of a notice and 3 of a line that is no more than common.
+    own, notice, common = (" ".join(name + chr(97 + i // 26) + chr(97 + i % 26) for i in range(n)) for name, n in (("own", 60), ("notice", 90), ("common", 90)))
+    texts = [f"{own}\n{notice if i < 12 else common if i < 15 else ''}" for i in range(100)]
+    for times in (1, 40):
+        rows = [(100 * n + i, text.replace("own", f"own{chr(97 + i // 26)}{chr(97 + i % 26)}{chr(97 + n // 26)}{chr(97 + n % 26)}"), "h")
+                for n in range(times) for i, text in enumerate(texts)]
+        judged = quality.assess(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        assert {r.doc_id for r in judged.where("not kept").collect()} == {i for i, _, _ in rows if i % 100 < 12}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 40)).round(1)

@@ -2,8 +2,9 @@
 
 Menus, notices and templates betray themselves by standing in many documents of one host. Lines are
 normalised and hashed, the distinct documents of each (host, line) are counted, lines above the limit are
-removed, and documents with too little left are rejected. Counting combines on the map side, so a line
-that every document has costs a task one row.
+removed, and documents with too little left are rejected. The limit is a share of the host's documents, so
+that verdicts do not change as a host grows. Counting combines on the map side, so a line that every
+document has costs a task one row.
 
 Everything runs as DataFrame operations. Texts are only shuffled if the caller asks for clean_text.
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from tickframe.llm.expressions import SPACE, WORD, let, word_list
 from tickframe.session import prepare
 
-MOST_DOCUMENTS = 100            # documents of a host that may share a line
+MOST_SHARING_PERCENT = 5        # documents of a host that may share a line
+ALWAYS_MAY_SHARE = 5            # documents that may share a line however small the host
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50      # words in repeated three-word windows
 MOST_REMOVED_PERCENT = 50       # words in removed lines
@@ -63,9 +65,9 @@ def line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def shared_lines(docs: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
+def shared_lines(docs: DataFrame, most: int = ALWAYS_MAY_SHARE, percent: float = MOST_SHARING_PERCENT) -> DataFrame:
     """(doc_id, lines, words): numbers of the lines of each document (doc_id, host, text) that more than
-    ``most`` documents of its host have, and how many words they hold."""
+    ``percent`` of its host's documents have, and more than ``most`` of them, and how many words they hold."""
     line = lambda x, i: F.struct(i.alias("number"), line_key(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))
     host = F.xxhash64(F.col("host").isNull(), "host")
     rows = docs.where("doc_id is not null and text is not null").select(
@@ -73,7 +75,9 @@ def shared_lines(docs: DataFrame, most: int = MOST_DOCUMENTS) -> DataFrame:
         "doc_id", "host", "at.*").where("line is not null")
     own = docs.where("doc_id is not null and text is not null").select(
         host.alias("host"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line")).where("line is not null")
-    frequent = own.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > most)
+    sizes = docs.where("doc_id is not null").groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
+    frequent = own.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > most).join(
+        sizes, "host").where(100 * F.col("documents") > percent * F.col("host_documents"))
     return rows.join(frequent, ["host", "line"]).groupBy("doc_id").agg(
         F.collect_set("number").alias("lines"), F.sum("words").alias("words"))
 
