@@ -110,6 +110,18 @@ def test_toxicity_learns_a_word_and_scores_odd_texts(spark):
     assert toxicity.fit(table, table.limit(0).select("doc_id", F.col("label").alias("toxic"))) == {-1: -30.0}
 
 
+def test_one_half_parts_rare_toxic_texts_from_the_others(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(80)], k=30) + [f"vile{rng.choice('abcd')}"] * (i % 10 == 0)), int(i % 10 == 0))
+            for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.where("doc_id < 2000").select("doc_id", "toxic"))
+    found = table.where("doc_id >= 2000").where(toxicity.toxicity(F.col("text"), model) >= 0.5).groupBy("toxic").count()
+    counts = dict(map(tuple, found.collect()))
+    assert counts[1] >= 95 and counts.get(0, 0) <= 5
+    assert model[-1] < 0
+
+
 def test_cascade_is_exact_for_every_key(spark):
     keys = spark.range(20_000).select(F.col("id").cast("string").alias("key")).cache()
     listed = keys.where("pmod(xxhash64(key), 10) = 0")

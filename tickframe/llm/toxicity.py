@@ -5,6 +5,10 @@ fixed number of slots. FTRL-proximal gives every slot its own learning rate and,
 leaves all but the telling slots at exactly zero, so the model is a short list of weights that every
 task can hold. Scores come from the text alone.
 
+The L1 term also pulls the scores of toxic texts towards the intercept, which lies far below one half
+where toxic texts are rare. So a fifth of the labelled rows is kept out of the fit, and the intercept is
+moved until a score of 0.5 parts the two kinds among them with the fewest errors.
+
 Defined results: a text without words (null, empty, only punctuation) gets the score of the
 intercept; without labelled rows of both kinds every score is the share of toxic labels, or 0.
 """
@@ -23,6 +27,7 @@ from tickframe.session import prepare
 
 SLOT_BITS = 22
 TRAINING_ROWS = 20_000          # labelled documents the model is fitted on, at most
+CALIBRATION = 5                 # one labelled document in so many sets the intercept instead of the weights
 SEEN_IN = 5                     # slots in fewer training documents are left out
 ALPHA, BETA, L1, L2, PASSES = 0.3, 1.0, 8.0, 1.0, 3
 
@@ -64,6 +69,25 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, slots: int) -> tuple[np
     return final[:-1], float(final[-1])
 
 
+def best_shift(scores: np.ndarray, labels: np.ndarray, intercept: float) -> float:
+    """What to add to scores so that their sign tells the labels with the fewest errors; 0 unless both
+    labels occur. Of equally good shifts, the middle. The intercept, the score of a text without words,
+    stays negative."""
+    if len(np.unique(labels)) < 2:
+        return 0.0
+    order = np.argsort(scores, kind="stable")
+    scores, labels = scores[order], labels[order]
+    ends = np.concatenate([[scores[0] - 1], scores, [scores[-1] + 1]])
+    cuts = (ends[1:] + ends[:-1]) / 2
+    errors = np.append(0, np.cumsum(labels)) + np.append(np.cumsum(1 - labels[::-1])[::-1], 0)
+    # No cut lies between equal scores, and none below the score of a text without words.
+    allowed = (ends[1:] > ends[:-1]) & (cuts > intercept)
+    if not allowed.any():
+        return 0.0
+    best = cuts[allowed & (errors == errors[allowed].min())]
+    return -float(best[0] + best[-1]) / 2
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", rows: int = TRAINING_ROWS) -> dict[int, float]:
     """{slot: weight} of the toxicity model; the intercept is at slot -1.
@@ -92,7 +116,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         table = pa.Table.from_batches(batches)
         if not table.num_rows:
             return
-        examples = [np.frombuffer(x.as_buffer(), np.int32) for x in table["slots"]]
+        labels = table["label"].to_numpy()
+        kept_out = np.zeros(len(labels), dtype=bool)
+        for label in (0, 1):
+            kept_out[np.flatnonzero(labels == label)[CALIBRATION - 1::CALIBRATION]] = True
+        every = [np.frombuffer(x.as_buffer(), np.int32) for x in table["slots"]]
+        examples = [own for own, out in zip(every, kept_out) if not out]
         seen = np.zeros(1 << SLOT_BITS, dtype=np.int32)
         for own in examples:
             seen[own] += 1
@@ -100,7 +129,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         place = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         place[known] = np.arange(len(known))
         examples = [own[own >= 0] for own in (place[x] for x in examples)]
-        weights, intercept = ftrl(examples, table["label"].to_numpy(), len(known))
+        weights, intercept = ftrl(examples, labels[~kept_out], len(known))
+        weight_of = np.append(weights, 0)               # unknown slots are at -1
+        scores = np.array([intercept + weight_of[place[own]].sum() for own, out in zip(every, kept_out) if out])
+        intercept += best_shift(scores, labels[kept_out], intercept)
         on = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(known[on], -1).astype(np.int32)), pa.array(np.append(weights[on], intercept))], ["slot", "weight"])
 
