@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +75,53 @@ def test_pieces_equal_the_librarys_unigram_search_and_decode_exactly(docs):
     assert all(r.back == (None if r.text is None else r.text + " \u2581.") for r in rows.collect())
 
 
+def plain_targets(sizes: dict) -> dict:
+    """Weights 1, 2, 3 by name, null last; a source stops at 3 times its size, and the others share the rest."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights, left, full = {name: i % 3 + 1 for i, name in enumerate(names)}, sum(sizes.values()), {}
+    while True:
+        open_names = [name for name in names if name not in full]
+        share = {name: left * weights[name] / sum(weights[x] for x in open_names) for name in open_names}
+        above = {name: 3 * sizes[name] for name in open_names if share[name] > 3 * sizes[name]}
+        if not above:
+            return full | share
+        full |= above
+        left -= sum(above.values())
+
+
+@pytest.mark.parametrize("sizes", [(50, 1000, 10), (5, 5, 900, 40), (1, 2, 3, 4, 5000), (100,)])
+def test_source_targets_share_what_small_sources_cannot_give(spark, sizes):
+    names = [chr(97 + i) for i in range(len(sizes))]
+    table = spark.createDataFrame([(name, size, float(i % 3 + 1)) for i, (name, size) in enumerate(zip(names, sizes))],
+                                  "source_key string, source_size long, weight double")
+    found = {r.source_key: r.target for r in mixture.source_targets(table).collect()}
+    assert found == pytest.approx(plain_targets(dict(zip(names, sizes))))
+
+
+def test_a_mix_keeps_rows_without_an_id(spark):
+    rows = [(None, f"text number {i} of none", "a", 1) for i in range(30)] * 2 + [(i % 5, f"row {i} has an id", "b", 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, own_content int")
+    mixed = Counter((r.doc_id, r.text) for r in mixture.mix(spark, docs, "").collect())
+    taken = mixture.plan_mix(docs).groupBy("doc_id").agg(F.sum("taken")).collect()
+    assert set(mixed) <= {row[:2] for row in rows}
+    for doc_id, words in taken:
+        assert words == sum(n * len(text.split()) for (own, text), n in mixed.items() if own == doc_id)
+    assert any(doc_id is None for doc_id, _ in mixed)
+
+
 def test_mixture_meets_targets_and_orders_by_time(spark, docs):
     plan = mixture.plan_mix(docs).toPandas()
     sizes = {i: len(WORD.findall(text or "")) for i, text in enumerate(made_up_texts())}
     assert dict(zip(plan.doc_id, plan["size"])) == sizes and (plan.taken <= 3 * plan["size"]).all()
-    taken = plan.groupby("target").taken.sum()
-    assert np.abs(taken - taken.index).max() <= 0.5 and abs(taken.index.to_numpy().sum() - sum(sizes.values())) < 1e-6
+    sources = defaultdict(list)
+    for i, text in enumerate(made_up_texts()):
+        sources[[None, "a", "b"][i % 3]].append(sizes[i])
+    targets = plain_targets({name: sum(own) for name, own in sources.items()})
+    source_of = {i: [None, "a", "b"][i % 3] for i in sizes}
+    for name, rows in plan.groupby(plan.doc_id.map(source_of).fillna("none")):
+        name = None if name == "none" else name
+        assert np.allclose(rows.target, targets[name]) and abs(rows.taken.sum() - targets[name]) <= max(sources[name]) / 2
+    assert (plan.taken % plan["size"].clip(lower=1) == 0).all()             # texts stay whole
     again = mixture.plan_mix(docs.repartition(3)).toPandas().sort_values("doc_id")
     assert again.taken.tolist() == plan.sort_values("doc_id").taken.tolist()
     copies = [c for row in plan.copies for c in row]
@@ -203,7 +245,7 @@ def test_rows_that_share_an_id_keep_their_own_results(spark):
     assert cut == sorted([(1, rows[0][1]), (5, rows[1][1]), (5, own("c", 9)), (5, own("c", 9)), (0, rows[4][1]), (0, rows[5][1])])
     kept = sorted((r.doc_id or 0, r.text) for r in near_duplicates.drop_near_duplicates(spark, table, "").collect())
     assert kept == sorted({(i or 0, text) for i, text, _ in rows})
-    plan = mixture.plan_mix(table).where("doc_id is not null").groupBy("doc_id").agg(F.sum("taken")).collect()
+    plan = mixture.plan_mix(table).groupBy("doc_id").agg(F.sum("taken")).collect()
     mixed = mixture.mix(spark, table, "").groupBy("doc_id").agg(F.sum(mixture.word_count(F.col("text")))).collect()
     assert dict(map(tuple, mixed)) == {i: taken for i, taken in plan if taken}
 

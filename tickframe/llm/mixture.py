@@ -9,9 +9,9 @@ which the copy is trained on. The mix is then range-sorted by that time.
 Cumulative words over a source of any size come from sums over slices of its order, so that no task
 has to see a whole source. All steps are DataFrame operations on ids and sizes; texts stay where they are.
 
-Defined results: null texts have size 0 and are never taken; a null source is a source of its own; rows with a
-null id are left out of a mix; rows that share an id are planned and taken each by itself; the last copy a source
-needs may be cut short, so that its words meet the target to the word.
+Defined results: null texts and texts without words have size 0 and are never taken; a null source is a source of
+its own; rows that share an id, or have none, are planned and taken each by itself. Texts stay whole: the last copy
+that a source needs is taken or left, whichever brings its words nearer to the target.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.expressions import WORD, free_name, let, with_text, word_list
+from tickframe.llm.expressions import WORD, free_name, let
 from tickframe.session import cut_lineage, prepare
 
 MOST_COPIES = 3                 # a source gives each of its words this often at most
@@ -107,7 +107,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     def copy(i: Column) -> Column:
         start = F.col("start") + i * F.col("source_size")
-        taken = F.least(F.col("size"), F.greatest(F.round("target").cast("long") - start, F.lit(0).cast("long")))
+        taken = F.when(start + F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(F.lit(0).cast("long"))
         return F.struct(taken.alias("taken"), training_time(F.try_divide(start + taken / 2, F.col("target")), F.col("schedule")).alias("time"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_COPIES - 1)), copy), lambda c: c["taken"] > 0)
@@ -123,19 +123,15 @@ def mixed_documents(spark, folder: str) -> DataFrame:
 
 def mix(spark, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` as a training set: one row per copy of a document, in training order, columns as before.
-
-    A copy that is cut short has its first words, joined by one space.
     """
-    plan = plan_mix(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.array_sort(F.collect_list(F.struct("content", "size", "copies"))).alias("mixed_rows"))
-    place, size, copy, time = (free_name(docs, name) for name in ("mixed_place", "mixed_size", "mixed_copy", "mixed_time"))
-    # Rows that share an id stand in the same order here and in the plan.
-    same_id = Window.partitionBy(docs["doc_id"]).orderBy(F.xxhash64(docs["text"], docs["source"]))
-    placed = docs.where(docs["doc_id"].isNotNull()).withColumn(place, F.row_number().over(same_id))
-    own = F.get(plan["mixed_rows"], F.col(place) - 1)
-    rows = placed.join(plan, docs["doc_id"] == plan["mixed_id"]).select(
-        *[docs[c] for c in docs.columns], own["size"].alias(size), F.explode(own["copies"]).alias(copy))
-    taken = F.col(copy)["taken"]
-    text = F.when(taken < F.col(size), F.array_join(F.slice(word_list(docs["text"]), F.lit(1), taken.cast("int")), " ")).otherwise(docs["text"])
-    ordered = rows.select(*with_text(docs, text), F.col(copy)["time"].alias(time))
+    # Rows without an id are told apart by what they say, rows that share one by their place among them.
+    content = F.xxhash64(docs["text"], docs["source"])
+    plan = plan_mix(docs).groupBy(F.col("doc_id").alias("mixed_id"), F.when(F.col("doc_id").isNull(), F.col("content")).alias("mixed_content")).agg(
+        F.array_sort(F.collect_list(F.struct("content", "copies"))).alias("mixed_rows"))
+    place, own, copy, time = (free_name(docs, name) for name in ("mixed_place", "own_content", "mixed_copy", "mixed_time"))
+    placed = docs.withColumn(own, F.when(docs["doc_id"].isNull(), content))
+    placed = placed.withColumn(place, F.row_number().over(Window.partitionBy("doc_id", own).orderBy(content)))
+    rows = placed.join(plan, placed["doc_id"].eqNullSafe(plan["mixed_id"]) & placed[own].eqNullSafe(plan["mixed_content"])).select(
+        *[placed[c] for c in docs.columns], F.explode(F.get(plan["mixed_rows"], F.col(place) - 1)["copies"]).alias(copy))
+    ordered = rows.withColumn(time, F.col(copy)["time"]).drop(copy)
     return ordered.repartitionByRange(time, "doc_id").sortWithinPartitions(time, "doc_id").drop(time)
