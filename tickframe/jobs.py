@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tickframe.functions.columns import finite_or_null
 from tickframe.operators import adjustment
 from tickframe.operators import indicators as ind
-from tickframe.operators import knn
-from tickframe.operators import ranking
+from tickframe.operators import intraday, knn, lead_lag
+from tickframe.operators import ranking, regimes
 from tickframe.operators.evaluation import (
     RANKED_COLUMNS, REPORT_COLUMNS, accuracy, auc, confusion_counts, f1, ks_pvalue, ks_stat,
-    matrix, metric_columns, precision, recall, roc_points,
+    matrix, metric_columns, precision, probability_auc as rank_auc, recall, roc_points,
 )
+from tickframe.operators.logistic import logistic_scores
 from tickframe.operators.market import (
-    BROAD, CONTEXT_COLUMNS, RATE, VOLATILITY, align_series, daily_series, join_context,
+    BROAD, CONTEXT_COLUMNS, RATE, VOLATILITY, align_series, asof_context, daily_series, join_context,
     market_context, minmax_series, rate_fraction as rate_fraction_series, scan_series,
 )
 from tickframe.operators.scaling import minmax_by_group, minmax_expanding
@@ -210,6 +211,11 @@ def context_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def asof_market_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar with the latest market values known by its date, and how old they are."""
+    return asof_context(_panel(spark, root, []), tables.read_context_series(spark, root))
+
+
 # Scaling and indicators ----------------------------------------------------------------------
 
 
@@ -280,6 +286,21 @@ def latest_indicators(spark: SparkSession, root: str) -> DataFrame:
     return ind.latest_snapshot(_scaled_close(spark, root), "x")
 
 
+def intraday_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators over every bar version that was delivered on its own day, in order of delivery."""
+    return intraday.intraday_indicators(tables.read_bars(spark, root))
+
+
+def price_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Calm and turbulent days in each ticker's history."""
+    return regimes.price_regimes(_panel(spark, root, ["adj_close"]))
+
+
+def lead_lag_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """For each ticker the ten others whose move today goes best with its own move on its next bar."""
+    return lead_lag.lead_lag(_panel(spark, root, ["adj_close"]))
+
+
 def approx_change_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate per-ticker quantiles of the daily change (rank error at most n / 10000)."""
     ch = ind.pct_change(_scaled_close(spark, root), "x", "chg")
@@ -439,6 +460,16 @@ def approx_nearest_neighbors(spark: SparkSession, root: str) -> DataFrame:
     return knn.approximate_predictions(_bar_split(spark, root))
 
 
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature contributes to every ticker's logistic model."""
+    return models.feature_ablation(_bar_split(spark, root))
+
+
+def probability_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored models' scores rank rising days above others, per ticker and overall."""
+    return rank_auc(cut_lineage(logistic_scores(_bar_split(spark, root).where("is_test"), _stored_models(spark, root)), "scores"))
+
+
 # Watchlist and universe pipelines ------------------------------------------------------------
 
 
@@ -509,8 +540,10 @@ def build_file_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _file_split(spark: SparkSession, root: str) -> DataFrame:
+    """Split feature vectors of the listed price files, stored once for both models."""
     names = feat.feature_names(feat.FILE_PRICES, "close_pct_chg")
-    return models.split_vectors(_file_features(spark, root), names)
+    features = feat.file_features(_file_panel(spark, root), _context(spark, root))
+    return cut_lineage(models.split_vectors(features, names), "split")
 
 
 def _screen(spark: SparkSession, root: str) -> DataFrame:
@@ -555,24 +588,26 @@ def _write_screen_reports(spark: SparkSession, board: DataFrame) -> DataFrame:
     return board.orderBy("position").select(*RANKED_COLUMNS)
 
 
-def evaluate_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
-    """Watchlist and universe reports with the table ``logistic_models`` in place of fitted models.
-
-    A model counts if its intercept and as many coefficients as there are features are finite.
-    """
+def _stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """The usable models of the table ``logistic_models``: those whose intercept and as many coefficients as
+    there are features are finite."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     width = len(feat.feature_names())
-    stored = tables.read_table(spark, root, "logistic_models").where(
+    return tables.read_table(spark, root, "logistic_models").where(
         number(F.col("intercept")) & (F.size("coefficients") == width) & F.forall("coefficients", number)).select(
         "ticker", "intercept", "coefficients")
 
+
+def evaluate_with_stored_models(spark: SparkSession, root: str) -> DataFrame:
+    """Watchlist and universe reports with the stored models in place of fitted ones."""
+    stored = _stored_models(spark, root)
+
     def report(split: DataFrame) -> DataFrame:
-        split = cut_lineage(split, "split")
         nearest, _ = models.knn_performance(split)
         scored = models.performance_table(models.logistic_predictions(split, stored), models.LOGISTIC)
         return cut_lineage(scored.unionByName(nearest).select(*REPORT_COLUMNS))
 
-    watchlist = report(models.split_vectors(_watchlist_features(spark, root))).withColumns(
+    watchlist = report(cut_lineage(models.split_vectors(_watchlist_features(spark, root)), "split")).withColumns(
         {name: F.lit(None).cast("int") for name in ("model_rank", "model_rank_overall")})
     universe = ranking.rank_results(report(_file_split(spark, root)))
     return watchlist.select(F.lit("watchlist").alias("report"), *RANKED_COLUMNS).unionByName(
@@ -670,6 +705,11 @@ def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.walk_forward_backtest(_forecast_features(spark, root), _panel(spark, root, ["adj_close"]))
 
 
+def top_picks_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each day the ten tickers with the highest stored-model scores, against holding all of them."""
+    return forecasting.top_picks_backtest(_forecast_features(spark, root), _stored_models(spark, root), _panel(spark, root, ["adj_close"]))
+
+
 def evaluate_pooled_model(spark: SparkSession, root: str) -> DataFrame:
     """One next-day model for all tickers, tested on the latest days."""
     return forecasting.evaluate_pooled_model(_forecast_features(spark, root))

@@ -6,10 +6,11 @@ performance table costs a single aggregation however many rows are scored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import safe_div
+from tickframe.session import cut_lineage
 
 REPORT_COLUMNS = ["model", "best_hyperparameter", "ticker", "confusion_matrix", "fpr", "tpr", "auc",
                   "f1", "accuracy", "precision", "recall", "ks_stat", "ks_pvalue"]
@@ -130,3 +131,46 @@ def performance_table(pred: DataFrame, model: str, best: DataFrame | None = None
     return counts.select(F.lit(model).alias("model"),
                          F.col("best_hyperparameter").cast("int").alias("best_hyperparameter"),
                          "ticker", *metric_columns())
+
+
+def ranked_pairs(scored: DataFrame) -> DataFrame:
+    """Per ticker: n_rises, n_others and wins, the pairs of a rise and another row in which the rise has the
+    higher score; equal scores count half. Input: (ticker, score, price_rise)."""
+    levels = _levels(scored, "ticker")
+    below = Window.partitionBy("ticker").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    return _wins(levels.withColumn("below", F.coalesce(F.sum("others").over(below), F.lit(0))), "ticker")
+
+
+def ranked_pairs_overall(scored: DataFrame) -> DataFrame:
+    """``ranked_pairs`` over all tickers' rows together, as one row.
+
+    Scores are sorted in ranges; what lies below a range comes from the ranges' totals, so no task sorts all rows.
+    """
+    levels = cut_lineage(_levels(scored).repartitionByRange("score").withColumn("range", F.spark_partition_id()), "scores")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = levels.groupBy("range").agg(F.sum("others").alias("n")).select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    return _wins(levels.join(F.broadcast(ranges), "range").withColumn("below", F.col("before") + F.coalesce(F.sum("others").over(inside), F.lit(0))))
+
+
+def _levels(scored: DataFrame, *by: str) -> DataFrame:
+    return scored.groupBy(*by, "score").agg(F.count_if(F.col("price_rise") == 1).alias("rises"), F.count_if(F.col("price_rise") == 0).alias("others"))
+
+
+def _wins(levels: DataFrame, *by: str) -> DataFrame:
+    won = F.col("rises").cast("double") * (F.col("below") + F.col("others") / 2)
+    return levels.groupBy(*by).agg(F.sum("rises").alias("n_rises"), F.sum("others").alias("n_others"), F.sum(won).alias("wins"))
+
+
+def probability_auc(scored: DataFrame) -> DataFrame:
+    """How well scores rank rises above other days, per ticker and over all rows: scope, ticker, n_rises, n_others,
+    auc, and hard_auc, that of the 0/1 predictions. Input: (ticker, score, price_rise, predicted)."""
+    pairs = ranked_pairs(scored).withColumn("scope", F.lit("ticker")).unionByName(
+        ranked_pairs_overall(scored).where("n_rises is not null").withColumn("scope", F.lit("all")), allowMissingColumns=True)
+    counts = confusion_counts(scored, "ticker")
+    hard = counts.select("ticker", auc().alias("hard_auc")).withColumn("scope", F.lit("ticker")).unionByName(
+        counts.agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")]).select(auc().alias("hard_auc"), F.lit("all").alias("scope")), allowMissingColumns=True)
+    hard = hard.select(F.col("scope").alias("of"), F.col("ticker").alias("whose"), "hard_auc")
+    ranked = safe_div(F.col("wins"), F.col("n_rises").cast("double") * F.col("n_others"))
+    return pairs.join(hard, (F.col("scope") == F.col("of")) & F.col("ticker").eqNullSafe(F.col("whose"))).select(
+        "scope", "ticker", "n_rises", "n_others", ranked.alias("auc"), "hard_auc")

@@ -98,10 +98,14 @@ def predict_logistic(test: DataFrame, models: DataFrame, d: int = 22, by: str =
     The model table has one row per ticker; the join lets adaptive execution broadcast it
     when its measured size is small and shuffle-join it otherwise.
     """
+    return logistic_scores(test, models, d, by).drop("score")
+
+
+def logistic_scores(test: DataFrame, models: DataFrame, d: int = 22, by: str = "ticker") -> DataFrame:
+    """``predict_logistic`` with the score w.x + b itself."""
     joined = test.join(models.withColumnRenamed("ticker", by), on=by, how="inner")
     s = score(F.col("features"), F.col("intercept"), F.col("coefficients"), d)
-    return joined.select(by, "date", F.col("label").alias("price_rise"),
-                         (s > 0).cast("int").alias("predicted"))
+    return joined.select(by, "date", F.col("label").alias("price_rise"), s.alias("score")).withColumn("predicted", (F.col("score") > 0).cast("int"))
 
 
 def fit_by_month(rows: DataFrame, c: float = 1.0) -> DataFrame:

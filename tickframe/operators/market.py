@@ -95,3 +95,20 @@ def join_context(panel: DataFrame, context: DataFrame) -> DataFrame:
     context side is broadcast (one row per date, see the module note).
     """
     return panel.join(F.broadcast(context), on="date", how="left")
+
+
+def asof_context(panel: DataFrame, context: DataFrame) -> DataFrame:
+    """Each bar's latest scaled market values known by its date, and their ages in calendar days.
+
+    The series are filled forward over one row per calendar date, of bars and observations alike; that small
+    table is then broadcast to the panel, so the panel is neither shuffled nor sorted.
+    """
+    scaled = minmax_series(daily_series(context, [BROAD, VOLATILITY, RATE])).where("scaled is not null")
+    names = {BROAD: ("mkt_broad", "broad_age"), VOLATILITY: ("mkt_volatility", "volatility_age"), RATE: ("tbill_3m", "rate_age")}
+    seen = lambda code: F.max(F.when(F.col("series_code") == code, F.struct("date", "scaled"))).alias(names[code][0])
+    days = scaled.unionByName(panel.select("date").distinct(), allowMissingColumns=True).groupBy(F.col("date").alias("day")).agg(*map(seen, names))
+    known = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumns({name: F.last(name, ignorenulls=True).over(known) for name, _ in names.values()})
+    joined = panel.join(F.broadcast(days), F.col("date") == F.col("day"), "left")
+    return joined.select("ticker", "date", *[F.col(f"{name}.scaled").alias(name) for name, _ in names.values()],
+                         *[F.datediff("day", f"{name}.date").alias(age) for name, age in names.values()])

@@ -7,6 +7,8 @@ feature pipeline and a lost executor only costs the branch it was running.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickframe.operators import knn
 from tickframe.operators.evaluation import (
     REPORT_COLUMNS, auc, confusion_counts, f1, performance_table,
 )
-from tickframe.operators.logistic import fit_logistic, predict_logistic
+from tickframe.operators.logistic import fit_logistic, newton_fit, predict_logistic
 from tickframe.operators.split import chronological_split, train_test_split
 from tickframe.plans.features import feature_names, feature_vectors
 from tickframe.session import cut_lineage
@@ -98,3 +100,32 @@ def validation_k(split: DataFrame) -> DataFrame:
     chosen = (preds.join(best.where(F.col("best_k").isNotNull()), "ticker")
               .where(F.col("k") == F.col("best_k")))
     return performance_table(chosen, "KNN_validated", best.select("ticker", "best_k"))
+
+
+def feature_ablation(split: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """What each feature contributes to a ticker's logistic model: log loss and accuracy on the test rows with
+    all features and with the model refitted without this one. Tickers with one training class have no rows."""
+    names = names or feature_names()
+    columns = {"ticker": object, "feature": object, "n_test": "int64", "log_loss": float, "log_loss_without": float,
+               "accuracy": float, "accuracy_without": float}
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = np.stack(pdf["features"].to_numpy()).astype(float), pdf["label"].to_numpy(dtype=float)
+        test = pdf["is_test"].to_numpy(dtype=bool)
+        known = y[~test]
+        if test.all() or not test.any() or known.min() == known.max():
+            return pd.DataFrame({name: pd.Series([], dtype=kind) for name, kind in columns.items()})
+
+        def judged(kept: np.ndarray) -> tuple[float, float]:
+            theta = newton_fit(x[~test][:, kept], known)
+            score = theta[0] + x[test][:, kept] @ theta[1:]
+            return float(np.logaddexp(0.0, np.where(y[test] > 0, -score, score)).mean()), float(100.0 * ((score > 0) == (y[test] > 0)).mean())
+
+        every = np.arange(len(names))
+        loss, right = judged(every)
+        rows = [(name, *judged(np.delete(every, i))) for i, name in enumerate(names)]
+        return pd.DataFrame([(pdf["ticker"].iloc[0], name, int(test.sum()), loss, without, right, right_without)
+                             for name, without, right_without in rows], columns=list(columns))
+
+    return split.groupBy("ticker").applyInPandas(
+        compare, "ticker string, feature string, n_test long, log_loss double, log_loss_without double, accuracy double, accuracy_without double")
