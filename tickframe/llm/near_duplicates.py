@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ from tickframe.session import cut_lineage, prepare
 
 BANDS, ROWS = 25, 6                     # finds a pair of similarity 0.8 with probability 0.9995
 BASE, RATE, HIGHEST = 1.001, 20.0, (1 << 16) - 1
-BLOCK = 256                             # documents in one block of a bucket
+BLOCK = 2048                            # documents of a bucket that meet as many others in one task
+SHINGLES_OF_ONE = 500                   # a longer text counts as several documents there
 MARGIN = 0.2                            # five deviations of the likelihood estimate at 0.8
 
 _seeds = np.random.default_rng(7).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32)
@@ -63,6 +65,14 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(value) / np.log(BASE)), 0, HIGHEST).astype(np.uint16)
 
 
+def bucket_keys(registers: np.ndarray) -> np.ndarray:
+    """The bucket of each sketch in each band."""
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(registers), BANDS))
+    for row in range(ROWS):
+        keys = words.mix(keys * np.uint64(65599) + registers[:, row::ROWS])
+    return keys.astype(np.int64)
+
+
 def likeliest_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Similarity that makes the registers' larger, smaller and equal counts of two sketches likeliest."""
     grid = np.linspace(0.0, 1.0, 101)[None, :]
@@ -92,13 +102,11 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
                 signatures.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 if len(shingles):
                     registers[i] = registers_of(shingles)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, BANDS))
-            for row in range(ROWS):
-                keys = words.mix(keys * np.uint64(65599) + registers[:, row::ROWS])
+            keys = bucket_keys(registers)
             ends = np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), words.binary_rows(registers),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.int64).ravel()))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
                 ["doc_id", "n_shingles", "signature", "registers", "buckets"])
 
     schema = "doc_id long, n_shingles long, signature binary, registers binary, buckets array<long>"
@@ -121,32 +129,41 @@ def _verified(pairs: DataFrame, width: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(verify, "a long, b long")
 
 
-def _links_between(blocks: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links from the documents of a block to other components' documents in another block."""
+def _links_between(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the documents of a bucket that different components hold, block by block.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in range(batch.num_rows):
-                few, many = batch["few"][row].values, batch["many"][row].values
-                ids, groups = (many.field(name).to_numpy() for name in ("doc_id", "component"))
-                sets = list(shingle_sets(many.field("text"), width))
-                sizes = np.array([len(x) for x in sets])
-                every = np.concatenate(sets)
-                known = words.distinct(every)
-                at = np.searchsorted(known, every)
-                heads = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                for doc, group, own in zip(few.field("doc_id").to_numpy(), few.field("component").to_numpy(),
-                                           shingle_sets(few.field("text"), width)):
-                    shared = np.zeros(len(known) + 1, dtype=np.int64)
-                    place = np.searchsorted(known, own)
-                    shared[place[known[np.minimum(place, len(known) - 1)] == own]] = 1
-                    common = np.add.reduceat(shared[at], heads)
-                    hits = np.flatnonzero(similar(common, len(own), sizes, percent) & (groups != group))
-                    found += [(doc, ids[hits[i]]) for i in np.unique(groups[hits], return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return blocks.mapInArrow(search, "a long, b long")
+    A group has the documents outside the main component of one block (``few``) and all of another. Two
+    documents are compared in the first bucket that they share, and once there; a document gets at most one
+    link to each other component.
+    """
+
+    def search(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        few, many = (table.filter(pc.equal(table["few"], side)) for side in (True, False))
+        found = []
+        if len(few) and len(many):
+            ids, groups, outside = (many[name].to_numpy() for name in ("doc_id", "component", "outside"))
+            keys = [bucket_keys(np.frombuffer(b"".join(side["registers"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)) for side in (few, many)]
+            sets = list(shingle_sets(many["text"], width))
+            sizes = np.array([len(x) for x in sets])
+            every = np.concatenate(sets)
+            known = words.distinct(every)
+            at = np.searchsorted(known, every)
+            heads = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            for doc, group, buckets, own in zip(few["doc_id"].to_numpy(), few["component"].to_numpy(), keys[0], shingle_sets(few["text"], width)):
+                first = buckets[(keys[1] == buckets).argmax(axis=1)]
+                open_pairs = (groups != group) & (first == key[0].as_py()) & (~outside | (ids > doc))
+                if not open_pairs.any():
+                    continue
+                shared = np.zeros(len(known) + 1, dtype=np.int64)
+                place = np.searchsorted(known, own)
+                shared[place[known[np.minimum(place, len(known) - 1)] == own]] = 1
+                common = np.add.reduceat(shared[at], heads)
+                hits = np.flatnonzero(similar(common, len(own), sizes, percent) & open_pairs)
+                found += [(doc, ids[hits[i]]) for i in np.unique(groups[hits], return_index=True)[1]]
+        return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return rows.groupBy("bucket", "few_block", "many_block").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -161,7 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = every.where("signature is not null and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
     distinct = every.join(first.select("doc_id"), "doc_id", "left_semi")
 
-    members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
+    weight = 1 + F.col("n_shingles") / SHINGLES_OF_ONE
+    members = distinct.select("doc_id", weight.alias("weight"), F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = cut_lineage(members.join(hubs, "bucket"), "buckets")
     pairs = members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -176,14 +194,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = members.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    main = placed.where("size > 2").groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-        F.sum("n").alias("members"), F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    mixed = placed.join(main.where("components > 1"), "bucket").join(involved.select("doc_id", "text"), "doc_id")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK))
-    gathered = lambda rows, name: rows.groupBy("bucket", block.alias(f"{name}_block")).agg(
-        F.collect_list(F.struct("doc_id", "component", "text")).alias(name))
-    blocks = gathered(mixed.where("component != main"), "few").join(gathered(mixed, "many"), "bucket")
-    more = cut_lineage(_links_between(blocks.select("few", "many"), width, percent), "links")
+    main = placed.where("size > 2").groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weight")).groupBy("bucket").agg(
+        F.ceil(F.sum("weight") / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    mixed = placed.join(main.where("components > 1"), "bucket").join(involved.select("doc_id", "text", "registers"), "doc_id")
+    block, others = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    side = lambda few: mixed.withColumn("outside", F.col("component") != F.col("main")).where("outside" if few else "true").select(
+        "bucket", (block if few else others).alias("few_block"), (others if few else block).alias("many_block"),
+        F.lit(few).alias("few"), "doc_id", "component", "outside", "text", "registers")
+    more = cut_lineage(_links_between(side(True).unionByName(side(False)), width, percent), "links")
 
     lifted = more
     for name in ("a", "b"):

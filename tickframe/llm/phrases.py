@@ -35,6 +35,7 @@ from tickframe.session import cut_lineage, prepare
 SHARDS = 6
 LONGEST = 4
 RUNS_AT_ONCE = 3_000_000
+SLICE_BYTES = 2 << 20           # of text whose phrases are counted together before they leave a task
 BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])        # no phrase crosses one
 GAPS = BREAKS | np.isin(np.arange(256), [ord(" "), ord("\t")])
 _LOWER_BYTES = words.LOWER.astype(np.uint8)
@@ -45,7 +46,7 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
     names = batch["lang"].dictionary_encode()
     codes, languages = names.indices.to_numpy(), names.dictionary.to_pylist()
     salts = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in languages], dtype=np.uint64)
-    for row, end, data, offsets in words.text_slices(batch["text"]):
+    for row, end, data, offsets in words.text_slices(batch["text"], SLICE_BYTES):
         found = words.split(data, offsets, separators=GAPS, letters=words.LOWER)
         language = np.repeat(codes[row:end], np.diff(found.first))
         piece = np.cumsum(BREAKS[data], dtype=np.int64)[found.starts]

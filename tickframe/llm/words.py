@@ -17,7 +17,7 @@ import pyarrow as pa
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SAME = np.arange(256, dtype=np.uint64)
 LOWER = np.where((SAME >= 65) & (SAME <= 90), SAME + 32, SAME).astype(np.uint64)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
