@@ -33,7 +33,7 @@ from tickframe.operators.versions import (
     ADJUSTED_COLUMNS, bar_quality_report as quality_report, late_bar_corrections as corrections,
     merge_bar_versions as merge_versions, non_finite_counts, quarantine_bad_bars as quarantine,
 )
-from tickframe.plans import forecasting, models
+from tickframe.plans import cross_validation, forecasting, models
 from tickframe.plans import features as feat
 from tickframe.plans.reports import read_report, write_report
 from tickframe.plans.store import (
@@ -715,6 +715,11 @@ def evaluate_pooled_model(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.evaluate_pooled_model(_forecast_features(spark, root))
 
 
+def purged_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """The pooled model's regularisation, chosen over time folds that share no prices."""
+    return cross_validation.purged_cross_validation(_forecast_features(spark, root), _panel(spark, root, []))
+
+
 # Incremental and streaming -------------------------------------------------------------------
 
 
