@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +51,16 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 def ftrl(examples: list[np.ndarray], labels: np.ndarray, slots: int) -> tuple[np.ndarray, float]:
-    """Weights per slot, and the intercept, after a few passes over binary examples."""
+    """Weights per slot, and the intercept, after a few passes over binary examples; slots below 0 are unknown."""
     z, n = np.zeros(slots + 1), np.zeros(slots + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - np.where(at == slots, 0, L1), 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    examples = [np.append(x, slots) for x in examples]
     for _ in range(PASSES):
-        for at, label in zip(examples, labels):
+        for known, label in zip(examples, labels):
+            at = np.append(known[known >= 0], slots)
             own = weights(at)
             step = 1 / (1 + np.exp(-np.clip(own.sum(), -30, 30))) - label
             rate = (np.sqrt(n[at] + step * step) - np.sqrt(n[at])) / ALPHA
@@ -113,25 +114,31 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch["labelled_id"], batch["label"], pa.array(slots, pa.binary())], ["id", "label", "slots"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        batches = list(batches)
+        if not batches:
             return
-        labels = table["label"].to_numpy()
+        labels = np.concatenate([batch["label"].to_numpy() for batch in batches])
         kept_out = np.zeros(len(labels), dtype=bool)
         for label in (0, 1):
             kept_out[np.flatnonzero(labels == label)[CALIBRATION - 1::CALIBRATION]] = True
-        every = [np.frombuffer(x.as_buffer(), np.int32) for x in table["slots"]]
-        examples = [own for own, out in zip(every, kept_out) if not out]
+        # One array for all documents: it goes back to the system whole, which many small ones would not.
+        sizes = np.concatenate([pc.binary_length(batch["slots"]).to_numpy() for batch in batches]) // 4
+        every = np.frombuffer(b"".join(x.as_buffer() for batch in batches for x in batch["slots"]), np.int32)
+        del batches
+        ends = np.cumsum(sizes)
         seen = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-        for own in examples:
-            seen[own] += 1
+        for start, end, out in zip(ends - sizes, ends, kept_out):
+            if not out:
+                seen[every[start:end]] += 1
         known = np.flatnonzero(seen >= SEEN_IN)
         place = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         place[known] = np.arange(len(known))
-        examples = [own[own >= 0] for own in (place[x] for x in examples)]
+        every = place[every]
+        documents = [every[start:end] for start, end in zip(ends - sizes, ends)]
+        examples = [own for own, out in zip(documents, kept_out) if not out]
         weights, intercept = ftrl(examples, labels[~kept_out], len(known))
         weight_of = np.append(weights, 0)               # unknown slots are at -1
-        scores = np.array([intercept + weight_of[place[own]].sum() for own, out in zip(every, kept_out) if out])
+        scores = np.array([intercept + weight_of[own].sum() for own, out in zip(documents, kept_out) if out])
         intercept += best_shift(scores, labels[kept_out], intercept)
         on = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(known[on], -1).astype(np.int32)), pa.array(np.append(weights[on], intercept))], ["slot", "weight"])
