@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Rows that go to a Python worker together. Texts and vectors are long, and the JVM and the worker each hold a batch.
+ROWS_IN_A_BATCH = 2000
+
 
 def build_session(master: str | None = None, app_name: str = "tickframe", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
@@ -47,6 +50,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job needs on a session someone else built."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_A_BATCH))
     shared_dir(spark)
     ship_package(spark)
     return spark
