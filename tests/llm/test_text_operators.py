@@ -258,15 +258,31 @@ def test_quality_statistics_equal_plain_python(docs):
         covered = {k for j, w in enumerate(windows) if windows.count(w) > 1 for k in (j, j + 1, j + 2)}
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_repeat_words) == (len(words), sum(map(len, words)), len(covered)), i
         assert rows[i].base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+        symbols = sum(c in "#*$%&|<>" for c in text or "")
+        assert (rows[i].n_dup_lines, rows[i].n_symbols) == (len(lines) - len(set(lines)), symbols)
 
 
 def test_lines_that_many_documents_of_a_host_share_are_removed(spark):
     own = "\n".join(" ".join(f"own{chr(97 + j)}" for _ in range(20)) for j in range(4))
     rows = [(i, f"Cookie notice {i}\n{own if i == 0 else ''}", "h" if i < 5 else None) for i in range(7)]
     table = spark.createDataFrame(rows, "doc_id long, text string, host string")
-    shared = {r.doc_id: r.lines for r in quality.shared_lines(table, most=4).collect()}
-    assert shared == {i: [0] for i in range(5)}
-    assert quality.shared_lines(table, most=5).count() == 0
+    judged = lambda most: {r.doc_id: r for r in quality.assess(table, host_col="host", most=most).collect()}
+    assert {i: r.clean_text for i, r in judged(4).items()} == {i: text.split("\n", 1)[1] if i < 5 else text for i, text, _ in rows}
+    assert {i: r.n_removed_words for i, r in judged(4).items()} == {i: 3 if i < 5 else 0 for i, _, _ in rows}
+    assert {i: r.clean_text for i, r in judged(5).items()} == {i: text for i, text, _ in rows}
+
+
+def test_a_repeated_row_gets_the_quality_verdict_of_a_single_one(spark):
+    word = lambda i, j: "w" + chr(97 + i) + chr(97 + j // 26) + chr(97 + j % 26)
+    notice = " ".join(word(25, j) for j in range(40))
+    rows = [(i if i else None, " ".join(word(i, j) for j in range(70)) + "\n" + (notice if i < 6 else "own"), None) for i in range(12)]
+    schema = "doc_id long, text string, source string"
+    once = {r.doc_id: r for r in quality.assess(spark.createDataFrame(rows, schema)).collect()}
+    assert {i: r.n_removed_words for i, r in once.items()} == {i: 40 if i in (None, 1, 2, 3, 4, 5) else 1 for i, _, _ in rows}
+    again = quality.assess(spark.createDataFrame(rows + rows[:3] * 4 + rows[8:], schema)).collect()
+    assert len(again) == 28 and all(r == once[r.doc_id] for r in again)
+    assert quality.assess(spark.createDataFrame([], schema)).count() == 0
 
 
 def test_the_same_mix_of_documents_gets_the_same_verdicts_at_every_size(spark):
