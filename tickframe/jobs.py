@@ -715,6 +715,11 @@ def evaluate_pooled_model(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.evaluate_pooled_model(_forecast_features(spark, root))
 
 
+def boosted_direction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day forecasts by boosted trees, which can use combinations of features."""
+    return forecasting.boosted_direction_model(_forecast_features(spark, root))
+
+
 def purged_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """The pooled model's regularisation, chosen over time folds that share no prices."""
     return cross_validation.purged_cross_validation(_forecast_features(spark, root), _panel(spark, root, []))
