@@ -193,6 +193,19 @@ def test_language_is_found_on_unseen_texts(spark, data_dir):
     assert language.fit(table.limit(0)) is None
 
 
+def test_a_language_with_few_texts_is_known_by_its_own_script(spark):
+    # Random letters, made up for the test: two common languages have more n-grams than the model keeps.
+    rng = random.Random(4)
+    letters = {"common": "abcdefghijklmnopqrstuvwxyz", "other": "abcdefghijklmnopqrstuvwxyzeeeeeeeeetttttt", "rare": "".join(map(chr, range(0x561, 0x587)))}
+    text = lambda lang: " ".join("".join(rng.choices(letters[lang], k=6)) for _ in range(400))
+    rows = [(i, "rare" if i < 3 else "common" if i % 2 else "other") for i in range(500)]
+    model = language.fit(spark.createDataFrame([(i, text(lang), lang) for i, lang in rows], "doc_id long, text string, lang string"))
+    assert len(model[0]) == language.MOST_GRAMS
+    unseen = spark.createDataFrame([(lang, text(lang)) for lang in letters for _ in range(10)], "lang string, text string")
+    found = unseen.select("lang", language.language(F.col("text"), model)["lang_pred"].alias("found")).collect()
+    assert all(r.lang == r.found for r in found)
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, width):
     sets = {}

@@ -9,12 +9,17 @@ per language, against all others, is fitted on those coordinates.
 A kernel value to a landmark is a product of presence vectors, so whitening and regression fold into
 one weight per n-gram and language, and scoring is one matrix product for a batch of texts.
 
+The kernel sees at most MOST_GRAMS n-grams: those that most landmarks of each language hold, taken from
+every language in turn. Landmarks are drawn in turn too, at least two a language where it has so many
+texts, so a rare language in its own script is known by its own n-grams.
+
 Defined results: a text that is null or has no letter is ``und`` with score 0; without labelled
-texts every language is ``und``.
+texts every language is ``und``. A text without any known n-gram gets the first language with score 0.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +34,7 @@ TEXTS_PER_LANGUAGE = 400        # expected number of training texts of each lang
 LANDMARKS = 200
 RIDGE = 1e-3
 GRAM_BITS = 24                  # a gram of up to three bytes is its own number
-MOST_GRAMS = 12_000             # grams that tell texts apart: those in most landmarks, but not in all
+MOST_GRAMS = 12_000
 ROWS_AT_ONCE = 256
 
 _codes = np.arange(256)
@@ -64,15 +69,36 @@ def column_of(known: np.ndarray) -> np.ndarray:
     return place
 
 
+def in_turn(languages: list[str]) -> np.ndarray:
+    """Places of the texts such that each language's first text comes first, then each one's second."""
+    seen: Counter = Counter()
+    turns = []
+    for name in languages:
+        turns.append(seen[name])
+        seen[name] += 1
+    return np.argsort(np.array(turns, dtype=int), kind="stable")
+
+
+def common_grams(texts: pa.Array, language: np.ndarray, most: int = MOST_GRAMS) -> np.ndarray:
+    """The grams that most texts of each language (a number for each text) hold, from each language in turn."""
+    held = [words.distinct((row + rows.astype(np.int64)) << GRAM_BITS | gram) for row, _, rows, gram in grams(texts)]
+    pairs = np.concatenate(held)
+    only_gram = (1 << GRAM_BITS) - 1
+    keys, texts_with = np.unique(language[pairs >> GRAM_BITS] << GRAM_BITS | pairs & only_gram, return_counts=True)
+    keys = keys[np.lexsort((keys, -texts_with, keys >> GRAM_BITS))]
+    of_language = keys >> GRAM_BITS
+    rank = np.arange(len(keys)) - np.searchsorted(of_language, of_language)
+    ranked = keys[np.argsort(rank, kind="stable")] & only_gram
+    _, first = np.unique(ranked, return_index=True)
+    return np.sort(ranked[np.sort(first)[:most]])
+
+
 def fit_weights(texts: pa.Array, languages: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
     """(grams, languages, weight of each gram for each language) from labelled texts in random order."""
     names = sorted(set(languages))
-    landmarks = texts.slice(0, LANDMARKS)
-    seen = np.zeros(1 << GRAM_BITS, dtype=np.int32)
-    for _, _, rows, gram in grams(landmarks):
-        pairs = words.distinct(rows.astype(np.int64) << GRAM_BITS | gram)
-        seen += np.bincount(pairs & ((1 << GRAM_BITS) - 1), minlength=1 << GRAM_BITS).astype(np.int32)
-    known = np.sort(np.argsort(-seen, kind="stable")[:min(MOST_GRAMS, int((seen > 0).sum()))])
+    chosen = in_turn(languages)[:max(LANDMARKS, 2 * len(names))]
+    landmarks = texts.take(pa.array(chosen))
+    known = common_grams(landmarks, np.searchsorted(names, np.array(languages)[chosen]))
     place = column_of(known)
 
     unit = lambda x: x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
