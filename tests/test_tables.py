@@ -11,7 +11,7 @@ from tickframe.operators import ranking
 from tickframe.operators.versions import merge_bar_versions
 from tickframe.plans.refresh import FeatureStore
 from tickframe.plans.reports import read_report, write_report
-from tickframe.plans.store import read_panel, upsert_versions
+from tickframe.plans.store import read_panel, rows_of, upsert_versions
 from tickframe.operators.market import market_context
 from tickframe.sources import tables
 from tickframe.sources.price_files import parse_price_lines, read_price_folder
@@ -169,6 +169,26 @@ def test_refresh_recovers_from_a_failed_write_and_forgets_lost_rows(spark, data_
     assert store.refresh(restated) == 1 and store.features().count() == 0
 
 
+def test_a_refresh_reads_its_own_tickers_and_those_a_failure_left_open(spark, data_dir, monkeypatch):
+    from tickframe.plans import refresh
+    bars = tables.read_bars(spark, f"{data_dir}/sf0.001")
+    first, second, third = [r.ticker for r in bars.groupBy("ticker").count().orderBy(F.desc("count"), "ticker").limit(3).collect()]
+    store = FeatureStore.create(spark, market_context(tables.read_context_series(spark, f"{data_dir}/sf0.001")))
+    of = lambda ticker: bars.where(F.col("ticker") == ticker)
+    assert store.refresh(of(first)) == 1
+
+    def fail(*_args, **_kwargs):
+        raise OSError("disk full")
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "write_partitioned", fail)
+        with pytest.raises(OSError):
+            store.refresh(of(second))
+    assert store.refresh(of(third)) == 2
+    assert store.refresh(of(third)) == 0
+    plan = rows_of(store.panel(), of(third))._jdf.queryExecution().executedPlan().toString()
+    assert "ticker#" in plan.split("PartitionFilters: [")[1].split("]")[0] and f"= {third})" in plan
+
+
 def test_an_upsert_cut_short_is_finished_by_the_next_one(spark, data_dir, scratch_dir, monkeypatch):
     from tickframe.plans import store
     bars = tables.read_bars(spark, os.path.join(data_dir, "sf0.001")).where("ticker is not null")

@@ -5,7 +5,10 @@ its ticker, but nothing of any other ticker (the market context does not depend
 A refresh therefore upserts the versions into the current panel, recomputes the features of
 exactly the tickers whose panel rows changed, and overwrites only their partitions of the
 feature table. Tickers without new versions keep their files; a refresh without new versions
-writes nothing.
+writes no features.
+
+Tickers are noted as open before anything changes. A refresh reads the panel of the open tickers only:
+those of its own versions and those that a failure left behind.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.versions import ADJUSTED_COLUMNS
 from tickframe.plans.features import bar_features, feature_names
-from tickframe.plans.store import path_exists, read_features, read_panel, upsert_versions, write_partitioned
+from tickframe.plans.store import path_exists, read_features, read_panel, rows_of, upsert_versions, write_partitioned
 from tickframe.session import cut_lineage, new_table_path
 
 FEATURE_TABLE_COLUMNS = ["ticker", "date", *feature_names(), "price_rise"]
 STATUS_SCHEMA = "ticker string, version string, n_rows long, step long"
+OPEN_SCHEMA = "ticker string, done boolean, step long"
 
 
 @dataclass
@@ -46,20 +50,36 @@ class FeatureStore:
         log = self.spark.read.schema(STATUS_SCHEMA).parquet(self.status_path)
         return log.groupBy("ticker").agg(F.max_by(F.struct("version", "n_rows"), "step").alias("s")).select("ticker", "s.*")
 
+    def _note_open(self, tickers: DataFrame, done: bool) -> None:
+        """Note ``tickers`` as open, or that all noted so far are done."""
+        tickers.select("ticker", F.lit(done).alias("done"), F.lit(time.time_ns()).alias("step")).coalesce(1).write.mode(
+            "append").parquet(f"{self.status_path}_open")
+
+    def _open(self) -> DataFrame:
+        log = self.spark.read.schema(OPEN_SCHEMA).parquet(f"{self.status_path}_open")
+        last = log.where("done").agg(F.max("step")).first()[0] or 0
+        return log.where(~F.col("done") & (F.col("step") > last)).select("ticker").distinct()
+
     def refresh(self, versions: DataFrame) -> int:
         """Apply new bar versions; returns the number of tickers whose features were rebuilt.
 
-        The status is written last. After a failure at any step, the next refresh finds the panel
-        version and the status apart and rebuilds the tickers concerned.
+        The status is written last. After a failure at any step, the tickers stay open; the next refresh
+        finds their panel version and status apart and rebuilds them.
         """
+        self._note_open(versions.select("ticker").distinct(), done=False)
         upsert_versions(self.spark, versions, self.panel_path)
+        rebuilt = self._rebuild(rows_of(self.panel(), self._open()))
+        self._note_open(self.spark.range(1).select(F.lit(None).cast("string").alias("ticker")), done=True)
+        return rebuilt
+
+    def _rebuild(self, bars_of_open: DataFrame) -> int:
         bars = F.sum(F.xxhash64("date", "bar_id", "loaded_at").cast("decimal(38,0)")).cast("string")
-        current = self.panel().groupBy("ticker").agg(bars.alias("now"))
+        current = bars_of_open.groupBy("ticker").agg(bars.alias("now"))
         stale = cut_lineage(current.join(self._status(), "ticker", "left").where(
             ~F.col("now").eqNullSafe(F.col("version"))).select("ticker", "now"), "stale")
         if stale.isEmpty():
             return 0
-        panel = self.panel().join(stale, "ticker", "left_semi")
+        panel = rows_of(bars_of_open, stale)
         rebuilt = cut_lineage(bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
                               .select(*FEATURE_TABLE_COLUMNS), "features")
         write_partitioned(rebuilt, self.feature_path, cluster=True)

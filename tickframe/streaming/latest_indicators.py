@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tickframe.operators.indicators import latest_snapshot
 from tickframe.operators.scaling import minmax_by_group
-from tickframe.plans.store import read_panel, upsert_versions, write_partitioned
+from tickframe.plans.store import read_panel, rows_of, upsert_versions, write_partitioned
 from tickframe.session import cut_lineage, new_table_path
 from tickframe.streaming.common import bar_stream, run_batches
 
@@ -41,7 +41,7 @@ def run_latest_indicators(spark: SparkSession, source: str, root: str | None = N
         if tickers.isEmpty():
             return
         upsert_versions(session, batch, panel_path)
-        panel = read_panel(session, panel_path).join(tickers, "ticker", "left_semi")
+        panel = rows_of(read_panel(session, panel_path), tickers)
         write_partitioned(cut_lineage(snapshot(panel).select(*SNAPSHOT_COLUMNS)), snap_path, cluster=True)
 
     run_batches(bar_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
