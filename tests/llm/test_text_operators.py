@@ -183,6 +183,17 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()} == want
 
 
+def test_a_list_can_name_single_pages_and_columns_may_clash(spark):
+    pages = spark.createDataFrame([("http://A.org/x?q", 1), ("http://a.org/xy", 2), ("http://b.a.org/x", 3), ("http://a.org/x", 4), ("http://a.org/x", 4),
+                                   ("http://a.org/" + "y" * 200_000, 5)], "url string, rule_keys int").withColumn("verdict", F.lit("old"))
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    listed = spark.createDataFrame([("a.org", "/x"), ("a.org", "/x"), ("", ""), (None, "/"), ("a.org", "/" + "y" * 200_000)], "host string, path string")
+    judged = url_filter.judge_urls(pages, rules, listed)
+    assert sorted((r.rule_keys, r.verdict) for r in judged.collect()) == [(1, "block"), (2, "allow"), (3, "allow"), (4, "block"), (4, "block"), (5, "block")]
+    assert url_filter.judge_urls(pages.limit(0), rules, listed).count() == 0
+    assert url_filter.judge_urls(pages, rules, listed.limit(0)).where("verdict = 'block'").count() == 0
+
+
 def test_language_is_found_on_unseen_texts(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit(table.where(~language.held_out(F.col("doc_id"))))

@@ -1,16 +1,18 @@
 """URL filtering with Bloom filter cascades: exact answers from small bitmaps, without joins.
 
-A blocklist entry is a host and the beginning of a path. It fits a url if the url's host is that host or
-below it and the path starts like the entry's. A url therefore has a few keys, each parent host with each
-possible beginning, and the question is which of them are listed.
+A blocklist names whole hosts, with everything below them, and single pages. A url therefore has a few
+keys, its host, each parent host and its own address, and the question is which of them are listed. Rules
+work alike: a host and the beginning of a path.
 
 A Bloom filter over the listed keys answers with some false positives. As every key that can be asked is
 known (the keys of the corpus), these can be found in advance: the next filter holds them, the one after
 it the listed keys which that filter wrongly holds, and so on until a level has none. The first level that
 does not hold a key decides, exactly. Filters take a few bits a listed key and are part of the expression.
+The corpus' keys are only tested, where they are read; of them, just the false positives are shuffled.
 
 Everything runs as DataFrame operations. A list whose filter would pass MOST_BITS is refused with an
-error, as the filter goes to every task.
+error, as the filter goes to every task. Null urls and urls without ``://`` have no keys and are allowed;
+repeated rows are judged alike; an empty table or list is fine.
 """
 
 from __future__ import annotations
@@ -30,23 +32,15 @@ MOST_BITS = 1 << 29             # 64 MB
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-@dataclass
 class Level:
-    number: int
-    bits: int
-    bitmap: bytes
-
-    def positions(self, key: Column) -> list[Column]:
-        return _positions(key, self.number, self.bits)
+    def __init__(self, number: int, bits: int, bitmap: bytes):
+        self.number, self.bits = number, bits
+        self._bitmap = F.lit(bytearray(bitmap))         # made once, so that all uses in a plan share the bytes
 
     def holds(self, key: Column) -> Column:
         """Whether the filter holds the key, or seems to."""
-        at = lambda p: F.conv(F.hex(F.substring(F.lit(bytearray(self.bitmap)), F.shiftright(p, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-        tests = [F.getbit(at(p), F.pmod(p, F.lit(8)).cast("int")) == 1 for p in self.positions(key)]
-        held = tests[0]
-        for test in tests[1:]:
-            held = held & test
-        return held
+        byte = lambda p: F.conv(F.hex(F.substring(self._bitmap, F.shiftright(p, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+        return F.forall(F.array(*_positions(key, self.number, self.bits)), lambda p: F.getbit(byte(p), F.pmod(p, F.lit(8)).cast("int")) == 1)
 
 
 def _positions(key: Column, number: int, bits: int) -> list[Column]:
@@ -77,13 +71,12 @@ class Cascade:
 
 def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """A cascade that tells for each key of ``universe`` (key) exactly whether ``listed`` (key) has it."""
-    inside = universe.join(listed.select("key").distinct(), "key", "left_semi")
-    outside = universe.join(listed.select("key").distinct(), "key", "left_anti")
+    held = cut_lineage(listed.select("key").where("key is not null").distinct(), "listed")
+    tested = universe.select("key").join(held, "key", "left_anti")      # the filter runs before this join
     levels: list[Level] = []
-    held, tested = cut_lineage(inside, "listed"), outside
     while count := held.count():
         levels.append(_build(held, len(levels) + 1, count))
-        wrong = cut_lineage(tested.where(levels[-1].holds(F.col("key"))), "wrong")
+        wrong = cut_lineage(tested.where(levels[-1].holds(F.col("key"))).distinct(), "wrong")
         held, tested = wrong, held
     return Cascade(levels)
 
@@ -105,23 +98,24 @@ def url_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame, url_col: str = "url") -> DataFrame:
-    """``pages`` with host, path, rule and verdict (allow or block) of each url.
+    """``pages`` with host, path, rule and verdict (allow or block) of each url; they replace columns of these names.
 
     ``rules`` has host, path and verdict; the longest rule that fits decides. Urls without a rule are
-    blocked if ``blocklist`` (host) has their host or one above it, and else allowed.
+    blocked if ``blocklist`` (host, and path if it lists single pages) has their own host and path, or
+    their host or one above it with an empty path, and else allowed.
     """
     prepare(pages.sparkSession)
     lengths = [row[0] for row in rules.select(F.length("path")).distinct().collect()]
     host, path = host_and_path(F.col(url_col))
-    parts = lambda rows: rows.withColumns({"host": host, "path": path}).withColumns(
-        {"rule_keys": url_keys(F.col("host"), F.col("path"), lengths), "host_keys": url_keys(F.col("host"), F.lit(""), [0])})
     places = pages.select(host.alias("host"), path.alias("path"))
-    keys = lambda lengths, path: cut_lineage(places.select(F.explode(url_keys(F.col("host"), path, lengths)).alias("key")).distinct(), "keys")
-    rule_universe, host_universe = keys(lengths, F.col("path")), keys([0], F.lit(""))
+    rule_keys = url_keys(F.col("host"), F.col("path"), lengths)
+    list_keys = F.array_union(url_keys(F.col("host"), F.lit(""), [0]), F.array(F.concat("host", "path")))
+    rule_universe, list_universe = (places.select(F.explode(keys).alias("key")) for keys in (rule_keys, list_keys))
     named = rules.select(F.concat("host", "path").alias("key"), "verdict")
     blocks, allows = (build_cascade(rule_universe, named.where(F.col("verdict") == verdict)) for verdict in ("block", "allow"))
-    hosts = build_cascade(host_universe, blocklist.select(F.col("host").alias("key")))
-    rule = F.get(F.filter("rule_keys", lambda k: blocks.lists(k) | allows.lists(k)), F.lit(0))
-    judged = parts(pages).withColumn("rule", rule)
-    blocked = F.when(F.col("rule").isNotNull(), blocks.lists(F.col("rule"))).otherwise(F.exists("host_keys", hosts.lists))
-    return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("rule_keys", "host_keys")
+    entry = F.concat("host", "path") if "path" in blocklist.columns else F.col("host")
+    listed = build_cascade(list_universe, blocklist.select(entry.alias("key")).where("key != ''"))
+    rule = F.get(F.filter(rule_keys, lambda k: blocks.lists(k) | allows.lists(k)), F.lit(0))
+    judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", rule)
+    blocked = F.when(F.col("rule").isNotNull(), blocks.lists(F.col("rule"))).otherwise(F.exists(list_keys, listed.lists))
+    return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow"))
