@@ -33,7 +33,7 @@ from tickframe.operators.versions import (
     ADJUSTED_COLUMNS, bar_quality_report as quality_report, late_bar_corrections as corrections,
     merge_bar_versions as merge_versions, non_finite_counts, quarantine_bad_bars as quarantine,
 )
-from tickframe.plans import cross_validation, forecasting, models
+from tickframe.plans import as_known, cross_validation, forecasting, models
 from tickframe.plans import features as feat
 from tickframe.plans.reports import read_report, write_report
 from tickframe.plans.store import (
@@ -339,6 +339,11 @@ def forecast_features(spark: SparkSession, root: str) -> DataFrame:
     return _forecast_features(spark, root)
 
 
+def features_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast features from only those bar versions that were loaded by each day."""
+    return as_known.features_as_known(tables.read_bars(spark, root), _context(spark, root))
+
+
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     return feat.feature_vectors(_bar_features(spark, root))
 
