@@ -241,7 +241,15 @@ def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
-def test_repeated_passages_equal_brute_force(spark, docs):
+def test_thinned_runs_still_show_repeats_and_their_length():
+    cells = np.repeat(np.arange(6, dtype=np.uint64), [1, 2, 3, 4, 9, 1])
+    assert np.bincount(repeated_passages.thin(cells).astype(int)).tolist() == [1, 2, 2, 3, 4, 1]
+    assert len(repeated_passages.thin(cells[:0])) == 0
+
+
+@pytest.mark.parametrize("common", [64, 2])          # with 2, most repeated windows take the way of common ones
+def test_repeated_passages_equal_brute_force(spark, docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     first, want = {}, {}
     for i, text in enumerate(made_up_texts()):
         words = WORD.findall(text or "")
