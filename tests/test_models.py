@@ -183,3 +183,12 @@ def test_partial_selection_matches_a_full_stable_sort():
         k = min(int(rng.integers(1, 35)), n)
         dist = rng.integers(0, 5, (m, n)).astype(float)      # many exact ties
         assert (_nearest(dist, k) == np.argsort(dist, axis=1, kind="stable")[:, :k]).all()
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_neighbour_searches_send_each_row_once(spark):
+    split = make_split(spark)
+    assert exchanges(knn.approximate_predictions(split)) == 1

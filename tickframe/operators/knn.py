@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def _distances(xt: np.ndarray, xn: np.ndarray) -> np.ndarray:
     return np.sqrt(sq, out=sq)
 
 
+def _by_date(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One ticker's rows in date order, and their features as a matrix."""
+    rows = table.combine_chunks().to_batches()[0]
+    day = rows["date"].cast(pa.int32()).fill_null(2**31 - 1).to_numpy(zero_copy_only=False)
+    rows = rows.take(pa.array(np.argsort(day, kind="stable")))
+    return rows, rows["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
 def _nearest(dist: np.ndarray, k: int) -> np.ndarray:
     """Column indices of the ``k`` smallest distances per row, by distance then by column.
 
@@ -202,10 +211,9 @@ def select_k(sweep: DataFrame) -> DataFrame:
                        F.when(F.col("best.k").isNotNull(), F.col("best.auc")).alias("auc"))
 
 
-def _projection(seed: int, d: int) -> list[float]:
-    rng = np.random.default_rng(seed)
-    v = rng.standard_normal(d)
-    return (v / np.linalg.norm(v)).tolist()
+def _projection(seed: int, d: int) -> np.ndarray:
+    v = np.random.default_rng(seed).standard_normal(d)
+    return v / np.linalg.norm(v)
 
 
 def approximate_predictions(split: DataFrame, k: int = 5, tables: int = 4, reach: int = 32,
@@ -215,44 +223,44 @@ def approximate_predictions(split: DataFrame, k: int = 5, tables: int = 4, reach
     Each of ``tables`` random unit directions orders a ticker's rows by their projection;
     the candidates of a test row are the training rows among its ``reach`` neighbours on
     either side in each ordering. Exact distances to at most ``2 * reach * tables``
-    candidates pick the ``k`` nearest, then the usual majority vote applies. Work per test
-    row is bounded whatever the size of its ticker; no pair outside the candidate frames is
-    ever formed. A row without any candidate gets its ticker's more frequent class. Output: (ticker, date, price_rise, predicted, n_candidates).
+    candidates pick the ``k`` nearest, then the usual majority vote applies. Candidates are
+    positions within the ticker's rows, which go to one task once; no pair leaves it. A row
+    without any candidate gets its ticker's more frequent class. Output: (ticker, date,
+    price_rise, predicted, n_candidates).
     """
-    rows = split.select("ticker", "date", "features", "label", "is_test")
-    per_table = None
-    for t in range(tables):
-        a = _projection(seed + t, d)
-        proj = F.lit(0.0)
-        for i, ai in enumerate(a):
-            proj = proj + F.lit(ai) * F.col("features")[i]
-        part = rows.withColumns({"__table": F.lit(t), "__proj": proj})
-        per_table = part if per_table is None else per_table.unionByName(part)
-    w = (Window.partitionBy("ticker", "__table").orderBy("__proj", "date")
-         .rowsBetween(-reach, reach))
-    cand = F.struct(F.col("date").alias("c_date"), F.col("label").alias("c_label"),
-                    F.col("features").alias("c_features"))
-    framed = per_table.withColumn(
-        "__cands", F.collect_list(F.when(~F.col("is_test"), cand)).over(w)).where("is_test")
-    exploded = framed.select("ticker", "date", F.col("label").alias("price_rise"), "features",
-                             F.explode("__cands").alias("c"))
-    # A training row found through several directions is scored once.
-    dedup = exploded.select(
-        "ticker", "date", "price_rise", "features", F.col("c.c_date").alias("c_date"),
-        F.col("c.c_label").alias("c_label"), F.col("c.c_features").alias("c_features"),
-    ).dropDuplicates(["ticker", "date", "c_date"])
-    sq = F.lit(0.0)
-    for i in range(d):
-        diff = F.col("features")[i] - F.col("c_features")[i]
-        sq = sq + diff * diff
-    scored = dedup.withColumn("distance", F.sqrt(sq))
-    rank_w = Window.partitionBy("ticker", "date").orderBy("distance", "c_date")
-    counted = scored.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("ticker", "date")))
-    top = counted.withColumn("__rank", F.row_number().over(rank_w)).where(F.col("__rank") <= k)
-    votes = top.groupBy("ticker", "date").agg(
-        majority(F.sum("c_label"), F.count(F.lit(1))).alias("__vote"), F.max("__n").cast("bigint").alias("__found"))
-    usual = rows.where(~F.col("is_test")).groupBy("ticker").agg(
-        majority(F.sum("label"), F.count(F.lit(1))).alias("__usual"))
-    return rows.where("is_test").join(usual, "ticker").join(votes, ["ticker", "date"], "left").select(
-        "ticker", "date", F.col("label").alias("price_rise"), F.coalesce("__vote", "__usual").alias("predicted"),
-        F.coalesce("__found", F.lit(0)).cast("bigint").alias("n_candidates"))
+    directions = [_projection(seed + t, d) for t in range(tables)]
+
+    def vote(table: pa.Table) -> pa.Table:
+        rows, x = _by_date(table)
+        n, is_test = len(rows), rows["is_test"].to_numpy(zero_copy_only=False).astype(bool)
+        label = np.append(rows["label"].to_numpy(zero_copy_only=False), 0)
+        # Position n stands for no candidate: it is infinitely far away.
+        known, far = np.append(~is_test, False), np.hstack([x.T, np.full((d, 1), np.inf)])
+        orders = []
+        for direction in directions:
+            order = np.argsort(sum(a * x[:, j] for j, a in enumerate(direction)), kind="stable")
+            place = np.empty(n, dtype=int)
+            place[order] = np.arange(n)
+            orders.append((np.concatenate([np.full(reach, n), order, np.full(reach, n)]), place))
+        usual = int(2 * label[known].sum() > known.sum())
+        test = np.flatnonzero(is_test) if known.any() else np.empty(0, dtype=int)
+        predicted, found = np.empty(len(test), dtype=np.int32), np.empty(len(test), dtype=np.int64)
+        for start in range(0, len(test), TEST_BLOCK):
+            block = test[start:start + TEST_BLOCK]
+            at = np.hstack([order[place[block][:, None] + np.arange(2 * reach + 1)] for order, place in orders])
+            at = np.sort(np.where(known[at], at, n), axis=1)
+            at[:, 1:][at[:, 1:] == at[:, :-1]] = n          # found through several directions
+            square = np.zeros(at.shape)
+            for j in range(d):
+                square += (x[block, j, None] - far[j][at]) ** 2
+            best = np.take_along_axis(at, _nearest(np.sqrt(square), min(k, at.shape[1])), axis=1)
+            some = (at < n).sum(axis=1)
+            votes = np.where(best < n, label[best], 0).sum(axis=1)
+            predicted[start:start + TEST_BLOCK] = np.where(some > 0, 2 * votes > np.minimum(some, k), usual)
+            found[start:start + TEST_BLOCK] = some
+        own = rows.take(pa.array(test))
+        return pa.table({"ticker": own["ticker"], "date": own["date"], "price_rise": own["label"].cast(pa.int32()),
+                         "predicted": pa.array(predicted), "n_candidates": pa.array(found)})
+
+    rows = split.where("ticker is not null").select("ticker", "date", "features", "label", "is_test")
+    return rows.groupBy("ticker").applyInArrow(vote, "ticker string, date date, price_rise int, predicted int, n_candidates bigint")
