@@ -192,3 +192,14 @@ def exchanges(df):
 def test_neighbour_searches_send_each_row_once(spark):
     split = make_split(spark)
     assert exchanges(knn.approximate_predictions(split)) == 1
+    assert exchanges(knn.nearest_neighbors(split)) == 1
+
+
+def test_rows_without_a_label_ask_all_labelled_rows(spark):
+    rows = [("AA", dt.date(2020, 1, 1) + dt.timedelta(days=i), [float(i)] * 3, i % 2 if i < 9 else None, i > 5) for i in range(10)]
+    split = spark.createDataFrame(rows, "ticker string, date date, features array<double>, label int, is_test boolean")
+    found = {r.date.day: r for r in knn.neighbor_lists(split, 4).collect()}
+    assert set(found) == {7, 8, 9, 10} and found[10].price_rise is None
+    assert [d.day for d in found[10].neighbor_dates] == [9, 8, 7, 6] and found[10].n_train == 9
+    assert [d.day for d in found[9].neighbor_dates] == [6, 5, 4, 3] and found[9].n_train == 6
+    assert found[10].votes == [0, 1, 1, 2]

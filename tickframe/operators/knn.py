@@ -1,12 +1,9 @@
 """Exact k-nearest-neighbour search within each ticker, the majority vote, and the choice of k.
 
-The search is a blocked nested-loop join that never materialises all (test, train) pairs as
-rows. Each ticker's test rows are cut into blocks and its training rows into chunks of a
-fixed size; every (test block, train chunk) pair is one small cogroup handed to NumPy, which
-computes the distance matrix and keeps only the ``k`` best candidates per test row. A final
-window keeps the overall top ``k`` per test row. Memory per task is bounded by the block
-sizes, whatever the size of a ticker, and the shuffle carries at most ``k`` candidates per
-test row and chunk.
+A ticker's rows (one a trading day) go to one task once, and come out as one row per test row with
+lists of its neighbours. Inside, NumPy compares blocks of test rows with chunks of training rows, so
+a distance matrix has a bounded size. A matrix product first tells which pairs can be among the
+nearest; only those get exact distances.
 
 Distances are sums of squared differences accumulated feature by feature in vector order,
 then square-rooted, so they are reproducible bit for bit; ties are broken by the earlier
@@ -16,43 +13,21 @@ training date.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.session import cut_lineage
-
 MAX_K = 29
 TEST_BLOCK = 512
 TRAIN_CHUNK = 8192
+# Relative to the squared lengths of two rows, more than rounding can change their squared distance.
+ROUNDING = 1e-13
 
-CANDIDATE_SCHEMA = ("ticker string, date date, rank int, neighbor_date date, distance double, "
-                    "neighbor_label int, votes int, price_rise int, n_train bigint, n_chunks int")
+LIST_SCHEMA = ("ticker string, date date, price_rise int, n_train bigint, neighbor_dates array<date>, "
+               "distances array<double>, labels array<int>, votes array<int>")
 NEIGHBOR_COLUMNS = ["ticker", "date", "rank", "neighbor_date", "distance", "neighbor_label"]
 
 
-def _empty_candidates() -> pd.DataFrame:
-    return pd.DataFrame({
-        "ticker": pd.Series([], dtype=object), "date": pd.Series([], dtype=object),
-        "rank": pd.Series([], dtype="int32"), "neighbor_date": pd.Series([], dtype=object),
-        "distance": pd.Series([], dtype="float64"), "neighbor_label": pd.Series([], dtype="int32"),
-        "votes": pd.Series([], dtype="int32"), "price_rise": pd.Series([], dtype="int32"),
-        "n_train": pd.Series([], dtype="int64"), "n_chunks": pd.Series([], dtype="int32")})
-
-
-def _distances(xt: np.ndarray, xn: np.ndarray) -> np.ndarray:
-    """Euclidean distances, squared differences summed feature by feature in vector order
-    (the same operations as a left-to-right SQL sum, so results are bit-identical)."""
-    sq = np.zeros((xt.shape[0], xn.shape[0]))
-    tmp = np.empty_like(sq)
-    for j in range(xt.shape[1]):
-        np.subtract(xt[:, j, None], xn[None, :, j], out=tmp)
-        np.multiply(tmp, tmp, out=tmp)
-        sq += tmp
-    return np.sqrt(sq, out=sq)
-
-
 def _by_date(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
     """One ticker's rows in date order, and their features as a matrix."""
     rows = table.combine_chunks().to_batches()[0]
@@ -81,84 +56,81 @@ def _nearest(dist: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(cols, order, axis=1)
 
 
-def _block_top_k(k: int, d: int):
-    cols = [f"__f{j}" for j in range(d)]
-
-    def top_k(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        if len(test) == 0 or len(train) == 0:
-            return _empty_candidates()
-        train = train.sort_values("date", kind="stable")
-        xt = test[cols].to_numpy(dtype=float)
-        xn = train[cols].to_numpy(dtype=float)
-        dist = _distances(xt, xn)
-        kk = min(k, xn.shape[0])
-        idx = _nearest(dist, kk)
-        rows = np.repeat(np.arange(xt.shape[0]), kk)
-        flat = idx.ravel()
-        labels = train["label"].to_numpy()[idx].astype("int32")
-        return pd.DataFrame({
-            "ticker": np.repeat(test["ticker"].to_numpy(), kk),
-            "date": np.repeat(test["date"].to_numpy(), kk),
-            "rank": np.tile(np.arange(1, kk + 1, dtype="int32"), xt.shape[0]),
-            "neighbor_date": train["date"].to_numpy()[flat],
-            "distance": dist[rows, flat],
-            "neighbor_label": labels.ravel(),
-            "votes": np.cumsum(labels, axis=1).astype("int32").ravel(),
-            "price_rise": np.repeat(test["label"].to_numpy().astype("int32"), kk),
-            "n_train": np.repeat(test["__n_train"].to_numpy().astype("int64"), kk),
-            "n_chunks": np.repeat(test["__n_chunks"].to_numpy().astype("int32"), kk),
-        })
-    return top_k
+def _closest(xt: np.ndarray, xn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(columns, distances) of the ``k`` rows of ``xn`` nearest to each row of ``xt``."""
+    size_t, size_n = (xt * xt).sum(axis=1), (xn * xn).sum(axis=1)
+    # Squared distances less size_t, as they are at most; a row's k nearest are none above its k-th of these.
+    rough = size_n * (1.0 + ROUNDING) - 2.0 * (xt @ xn.T)
+    most = np.partition(rough, k - 1, axis=1)[:, k - 1] + 2.0 * ROUNDING * size_t
+    row, column = np.nonzero(~(rough - 2.0 * ROUNDING * size_n > most[:, None]))
+    square = np.zeros(len(row))
+    for asked, known in zip(np.ascontiguousarray(xt.T), np.ascontiguousarray(xn.T)):
+        square += (asked[row] - known[column]) ** 2
+    distance = np.sqrt(square)
+    order = np.lexsort((distance, row))
+    order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    return column[order].reshape(-1, k), distance[order].reshape(-1, k)
+
+
+def _search(xt: np.ndarray, xn: np.ndarray, k: int, train_chunk: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_closest`` chunk by chunk. Rows of ``xn`` are in date order, so earlier columns win ties."""
+    at, distance = np.empty((len(xt), 0), dtype=int), np.empty((len(xt), 0))
+    for start in range(0, len(xn), train_chunk):
+        chunk = xn[start:start + train_chunk]
+        new_at, new_distance = _closest(xt, chunk, min(k, len(chunk)))
+        at, distance = np.hstack([at, start + new_at]), np.hstack([distance, new_distance])
+        if start:
+            best = _nearest(distance, min(k, distance.shape[1]))
+            at, distance = np.take_along_axis(at, best, axis=1), np.take_along_axis(distance, best, axis=1)
+    return at, distance
+
+
+def neighbor_lists(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
+                   train_chunk: int = TRAIN_CHUNK) -> DataFrame:
+    """One row per test row with its ``k`` nearest training rows (all, if fewer), nearest first.
+
+    Input: (ticker, date, features, label, is_test). Rows without a label are compared with all
+    labelled rows of their ticker, test rows included. Output: ticker, date, price_rise (the row's
+    label), n_train (rows it was compared with) and the lists neighbor_dates, distances, labels and
+    votes (rises so far). Tickers without training rows have none.
+    """
+
+    def search(table: pa.Table) -> pa.Table:
+        rows, x = _by_date(table)
+        labelled = rows["label"].is_valid().to_numpy(zero_copy_only=False)
+        is_test = rows["is_test"].to_numpy(zero_copy_only=False).astype(bool)
+        label = rows["label"].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int32)
+        parts = []
+        for asked, known in ((labelled & is_test, labelled & ~is_test), (~labelled, labelled)):
+            asked, known = np.flatnonzero(asked), np.flatnonzero(known)
+            asked = asked if len(known) else asked[:0]
+            for start in range(0, max(len(asked), 1), test_block):
+                block = asked[start:start + test_block]
+                at, distance = _search(x[block], x[known], k, train_chunk) if len(block) else (np.empty((0, 0), dtype=int), np.empty((0, 0)))
+                own, near = rows.take(pa.array(block)), known[at]
+                ends = pa.array(np.arange(len(block) + 1, dtype=np.int32) * near.shape[1], pa.int32())
+                listed = lambda values: pa.ListArray.from_arrays(ends, values)
+                parts.append(pa.table({
+                    "ticker": own["ticker"], "date": own["date"], "price_rise": own["label"].cast(pa.int32()),
+                    "n_train": pa.array(np.full(len(block), len(known), dtype=np.int64)),
+                    "neighbor_dates": listed(rows["date"].take(pa.array(near.ravel()))), "distances": listed(pa.array(distance.ravel())),
+                    "labels": listed(pa.array(label[near].ravel())),
+                    "votes": listed(pa.array(np.cumsum(label[near], axis=1, dtype=np.int32).ravel()))}))
+        return pa.concat_tables(parts)
+
+    return split.select("ticker", "date", "features", "label", "is_test").groupBy("ticker").applyInArrow(search, LIST_SCHEMA)
 
 
 def neighbor_candidates(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
-                        train_chunk: int = TRAIN_CHUNK, d: int = 22) -> DataFrame:
-    """The ``k`` nearest training rows of every test row, with the running vote count.
-
-    Output columns: ticker, date, rank, neighbor_date, distance, neighbor_label, votes (rises
-    among ranks 1..rank), price_rise (the test row's label) and n_train (the ticker's training
-    rows). When a ticker's training rows fit in one chunk, NumPy's ranking is final; otherwise
-    the per-chunk candidates are merged by a window over (ticker, date). Features travel as
-    22 flat columns, so Arrow hands NumPy contiguous arrays.
-    """
-    rows = split.select("ticker", "date", "label", "is_test",
-                        *[F.col("features")[j].alias(f"__f{j}") for j in range(d)])
-    side = Window.partitionBy("ticker", "is_test").orderBy("date")
-    whole = Window.partitionBy("ticker")
-    rows = rows.withColumns({
-        "__pos": F.row_number().over(side) - 1,
-        "__n_test": F.count_if(F.col("is_test")).over(whole),
-        "__n_train": F.count_if(~F.col("is_test")).over(whole),
-    })
-    n_blocks = F.floor((F.col("__n_test") + test_block - 1) / test_block).cast("int")
-    n_chunks = F.floor((F.col("__n_train") + train_chunk - 1) / train_chunk).cast("int")
-    rows = rows.withColumns({"__n_blocks": n_blocks, "__n_chunks": n_chunks})
-    feats = [f"__f{j}" for j in range(d)]
-    test = (rows.where("is_test AND __n_train > 0")
-            .withColumn("__tb", F.floor(F.col("__pos") / test_block).cast("int"))
-            .withColumn("__tc", F.explode(F.sequence(F.lit(0), F.col("__n_chunks") - 1)))
-            .select("ticker", "date", "label", "__n_train", "__n_chunks", *feats, "__tb", "__tc"))
-    train = (rows.where("NOT is_test AND __n_test > 0")
-             .withColumn("__tc", F.floor(F.col("__pos") / train_chunk).cast("int"))
-             .withColumn("__tb", F.explode(F.sequence(F.lit(0), F.col("__n_blocks") - 1)))
-             .select("ticker", "date", "label", *feats, "__tb", "__tc"))
-    keys = ["ticker", "__tb", "__tc"]
-    # Both sides come from one plan; fresh aliases keep their attributes apart in the cogroup.
-    test = test.select(*[F.col(c).alias(c) for c in test.columns])
-    train = train.select(*[F.col(c).alias(c) for c in train.columns])
-    cand = (test.groupBy(*keys).cogroup(train.groupBy(*keys))
-            .applyInPandas(_block_top_k(k, d), CANDIDATE_SCHEMA))
-    # Materialised once: both branches below read it, and the search is the expensive part.
-    cand = cut_lineage(cand, "knn_candidates")
-    single = cand.where(F.col("n_chunks") == 1)
-    many = cand.where(F.col("n_chunks") > 1)
-    w = Window.partitionBy("ticker", "date").orderBy("distance", "neighbor_date")
-    merged = many.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    merged = merged.withColumn("votes", F.sum("neighbor_label").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    out = ["ticker", "date", "rank", "neighbor_date", "distance", "neighbor_label", "votes",
-           "price_rise", "n_train"]
-    return single.select(*out).unionByName(merged.select(*out))
+                        train_chunk: int = TRAIN_CHUNK) -> DataFrame:
+    """``neighbor_lists`` with a row for each neighbour: ticker, date, rank, neighbor_date, distance,
+    neighbor_label, votes (rises among ranks 1..rank), price_rise and n_train."""
+    lists = F.arrays_zip("neighbor_dates", "distances", "labels", "votes")
+    found = neighbor_lists(split, k, test_block, train_chunk).select("ticker", "date", "price_rise", "n_train", F.posexplode(lists))
+    return found.select(
+        "ticker", "date", (F.col("pos") + 1).alias("rank"), F.col("col.neighbor_dates").alias("neighbor_date"),
+        F.col("col.distances").alias("distance"), F.col("col.labels").alias("neighbor_label"), F.col("col.votes").alias("votes"),
+        "price_rise", "n_train")
 
 
 def nearest_neighbors(split: DataFrame, k: int = MAX_K, test_block: int = TEST_BLOCK,
