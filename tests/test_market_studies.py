@@ -122,6 +122,12 @@ def test_lead_lag_equals_pairwise_correlations(spark):
     assert lead_lag.lead_lag(panel.limit(0)).count() == 0
 
 
+def test_lead_lag_deals_tickers_into_few_groups():
+    # A ticker's changes are sent twice for each group, so more tickers must not mean more groups.
+    assert [lead_lag.ticker_groups(n) for n in (0, 100, 300, 5_000, 40_000)] == [1, 1, 3, 12, 12]
+    assert lead_lag.ticker_groups(400_000) == 98
+
+
 def test_auc_equals_a_count_of_pairs(spark):
     rng = np.random.default_rng(8)
     rows = [(f"T{i % 4}", float(rng.integers(0, 12)) / 4 - 1, int(i % 4 < 3 and rng.random() < 0.4)) for i in range(400)]
