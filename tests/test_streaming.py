@@ -54,3 +54,13 @@ def test_daily_load_stats_and_latest_indicators_match_batch(spark, data_dir, scr
     snap = run_latest_indicators(spark, src + "/*", os.path.join(scratch_dir, "snap"), files_per_batch=1)
     cols = ["ticker", "date", "sma_5", "sma_20", "sma_100", "rsi"]
     assert sorted_rows(snap, cols) == sorted_rows(jobs.latest_indicators(spark, root), cols)
+
+
+def test_load_stats_write_few_files_however_many_tasks_and_days(spark, data_dir, scratch_dir):
+    bars = tables.read_bars(spark, os.path.join(data_dir, "sf0.001"))
+    source, root = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "stats")
+    bars.repartition(8).write.parquet(source)
+    months = run_daily_load_stats(spark, source, root).select(F.trunc("load_day", "month")).distinct().count()
+    for table in ("versions", "stats"):
+        files = [name for _, _, names in os.walk(os.path.join(root, table)) for name in names if name.endswith(".parquet")]
+        assert months <= len(files) <= 2 * months

@@ -1,10 +1,13 @@
 """Streaming count of bar versions loaded per UTC day, tolerant of out-of-order arrival.
 
-Versions are deduplicated by bar_id into a log partitioned by load day (a re-sent copy has the
-same bar_id and load time, so it can only collide within its own day). For every load day a
-batch touches, the day's counts are recomputed from that log and its partition of the stats
-table is overwritten. A late row simply touches an old day again; nothing is dropped, and a
+Versions are deduplicated by bar_id into a log partitioned by load month (a re-sent copy has the
+same bar_id and load time, so it can only collide within its own month). For every month a
+batch touches, its days' counts are recomputed from that log and its partition of the stats
+table is overwritten. A late row simply touches an old month again; nothing is dropped, and a
 replayed batch recomputes the same numbers.
+
+A batch may span decades. Its rows are gathered by month before they are written, so that there
+are a few files a month, not one for each task and day.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from tickframe.streaming.common import bar_stream, run_batches
 
 LATE_AFTER_DAYS = 3
 VERSION_SCHEMA = T.StructType([T.StructField("bar_id", T.LongType()), T.StructField("ticker", T.StringType()),
-                               T.StructField("date", T.DateType()), T.StructField("load_day", T.DateType())])
+                               T.StructField("date", T.DateType()), T.StructField("load_day", T.DateType()),
+                               T.StructField("load_month", T.DateType())])
 STATS_SCHEMA = T.StructType([T.StructField("n_versions", T.LongType()), T.StructField("n_tickers", T.LongType()),
-                             T.StructField("n_late", T.LongType()), T.StructField("load_day", T.DateType())])
+                             T.StructField("n_late", T.LongType()), T.StructField("load_day", T.DateType()),
+                             T.StructField("load_month", T.DateType())])
 STATS_COLUMNS = ["load_day", "n_versions", "n_tickers", "n_late"]
 
 
@@ -35,19 +40,21 @@ def day_stats(versions: DataFrame) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, log_path: str, stats_path: str) -> None:
+    month = F.trunc("load_day", "month")
     rows = cut_lineage(batch.select("bar_id", "ticker", "date", F.to_date("loaded_at").alias("load_day"))
-                       .dropDuplicates(["bar_id"]))
-    days = cut_lineage(rows.select("load_day").distinct())
-    if days.isEmpty():
+                       .dropDuplicates(["bar_id"]).withColumn("load_month", month))
+    months = cut_lineage(rows.select("load_month").distinct())
+    if months.isEmpty():
         return
     if path_exists(spark, log_path):
-        seen = spark.read.schema(VERSION_SCHEMA).parquet(log_path).join(F.broadcast(days), "load_day", "left_semi")
+        seen = spark.read.schema(VERSION_SCHEMA).parquet(log_path).join(F.broadcast(months), "load_month", "left_semi")
         new = cut_lineage(rows.join(seen.select("bar_id"), "bar_id", "left_anti"))
     else:
         new = rows
-    new.select("bar_id", "ticker", "date", "load_day").write.mode("append").partitionBy("load_day").parquet(log_path)
-    log = spark.read.schema(VERSION_SCHEMA).parquet(log_path).join(F.broadcast(days), "load_day", "left_semi")
-    write_partitioned(cut_lineage(day_stats(log)), stats_path, by="load_day", cluster=True)
+    # Months with very many versions are split over several tasks.
+    new.hint("rebalance", "load_month").write.mode("append").partitionBy("load_month").parquet(log_path)
+    log = spark.read.schema(VERSION_SCHEMA).parquet(log_path).join(F.broadcast(months), "load_month", "left_semi")
+    write_partitioned(cut_lineage(day_stats(log).withColumn("load_month", month)), stats_path, by="load_month", cluster=True)
 
 
 def run_daily_load_stats(spark: SparkSession, source: str, root: str | None = None,
