@@ -203,3 +203,4 @@ def test_rows_without_a_label_ask_all_labelled_rows(spark):
     assert [d.day for d in found[10].neighbor_dates] == [9, 8, 7, 6] and found[10].n_train == 9
     assert [d.day for d in found[9].neighbor_dates] == [6, 5, 4, 3] and found[9].n_train == 6
     assert found[10].votes == [0, 1, 1, 2]
+    assert {r.date.day for r in knn.sweep_predictions(knn.neighbor_lists(split, 4), 4).collect()} == {7, 8, 9}

@@ -155,13 +155,21 @@ def predict_knn(candidates: DataFrame, k: int) -> DataFrame:
                     majority(F.col("votes"), F.lit(k)).alias("predicted")))
 
 
-def sweep_predictions(candidates: DataFrame, max_k: int = MAX_K) -> DataFrame:
+def sweep_predictions(lists: DataFrame, max_k: int = MAX_K) -> DataFrame:
     """Predictions of every test row at every k from 1 to ``max_k`` for tickers with at least
     ``max_k`` training rows: (ticker, date, k, price_rise, predicted). The running vote count
-    over neighbour rank gives every k at once."""
-    return (candidates.where((F.col("rank") <= max_k) & (F.col("n_train") >= max_k))
-            .select("ticker", "date", F.col("rank").alias("k"), "price_rise",
-                    majority(F.col("votes"), F.col("rank")).alias("predicted")))
+    over neighbour rank gives every k at once. Rows without a label have none. Input: ``neighbor_lists``."""
+    return (lists.where((F.col("n_train") >= max_k) & F.col("price_rise").isNotNull())
+            .select("ticker", "date", "price_rise", F.posexplode(F.slice("votes", 1, max_k)).alias("pos", "vote"))
+            .select("ticker", "date", (F.col("pos") + 1).alias("k"), "price_rise", majority(F.col("vote"), F.col("pos") + 1).alias("predicted")))
+
+
+def chosen_predictions(lists: DataFrame, best: DataFrame) -> DataFrame:
+    """Predictions at each ticker's own k: (ticker, date, price_rise, predicted). Input: ``neighbor_lists``
+    and (ticker, best_k); tickers without a k have no rows."""
+    k = F.col("best_k")
+    return lists.join(best.where(k.isNotNull()).select("ticker", "best_k"), "ticker").where(F.col("n_train") >= k).select(
+        "ticker", "date", "price_rise", majority(F.element_at("votes", k), k).alias("predicted"))
 
 
 def select_k(sweep: DataFrame) -> DataFrame:

@@ -52,23 +52,21 @@ def sweep_counts(preds: DataFrame) -> DataFrame:
 
 
 def knn_sweep(split: DataFrame, max_k: int = knn.MAX_K) -> tuple[DataFrame, DataFrame]:
-    """(predictions at every k, per-(ticker, k) counts with f1 and auc).
+    """(votes of every test row's neighbours, per-(ticker, k) counts with f1 and auc).
 
-    The predictions are materialised: both the sweep and the final report read them, and the
-    neighbour search behind them is the most expensive step of the evaluation.
+    The votes are materialised, as one short list per test row: both the sweep and the final report
+    read them, and the neighbour search behind them is the most expensive step of the evaluation.
     """
-    candidates = knn.neighbor_candidates(split, max_k)
-    preds = cut_lineage(knn.sweep_predictions(candidates, max_k))
-    return preds, sweep_counts(preds)
+    found = knn.neighbor_lists(split, max_k).where(F.col("n_train") >= max_k)
+    votes = cut_lineage(found.select("ticker", "date", "price_rise", "n_train", "votes"), "votes")
+    return votes, sweep_counts(knn.sweep_predictions(votes, max_k))
 
 
 def knn_performance(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(KNN report rows at each ticker's chosen k, the chosen k per ticker)."""
-    preds, sweep = knn_sweep(split)
-    best = knn.select_k(sweep)
-    chosen = (preds.join(best.where(F.col("best_k").isNotNull()), "ticker")
-              .where(F.col("k") == F.col("best_k")))
-    return performance_table(chosen, KNN, best.select("ticker", "best_k")), best
+    votes, sweep = knn_sweep(split)
+    best = cut_lineage(knn.select_k(sweep), "best_k")
+    return performance_table(knn.chosen_predictions(votes, best), KNN, best.select("ticker", "best_k")), best
 
 
 def evaluate(features: DataFrame, names: list[str] | None = None, label: str = "price_rise",
@@ -93,12 +91,9 @@ def validation_k(split: DataFrame) -> DataFrame:
     rows never influence the choice of k. Report layout with model 'KNN_validated'.
     """
     train = split.where("NOT is_test").drop("is_test")
-    inner = train_test_split(train, VALIDATION_SHARE, VALIDATION_SEED)
-    _, val_sweep = knn_sweep(cut_lineage(inner))
-    best = cut_lineage(knn.select_k(val_sweep))
-    preds, _ = knn_sweep(split)
-    chosen = (preds.join(best.where(F.col("best_k").isNotNull()), "ticker")
-              .where(F.col("k") == F.col("best_k")))
+    _, val_sweep = knn_sweep(train_test_split(train, VALIDATION_SHARE, VALIDATION_SEED))
+    best = cut_lineage(knn.select_k(val_sweep), "best_k")
+    chosen = knn.chosen_predictions(knn.neighbor_lists(split).where(F.col("n_train") >= knn.MAX_K), best)
     return performance_table(chosen, "KNN_validated", best.select("ticker", "best_k"))
 
 
