@@ -37,7 +37,7 @@ def train_test_split(df: DataFrame, share: float = TEST_SHARE, seed: int = SEED,
     return df.withColumn("is_test", F.row_number().over(w) <= test_count(n, share))
 
 
-def chronological_split(df: DataFrame, share: float = TEST_SHARE, by: str = "ticker",
+def chronological_split(df: DataFrame, share: float = TEST_SHARE, by: str | list[str] = "ticker",
                         order: str = "date") -> DataFrame:
     """Time-ordered split: the latest ceil(share * n) rows of each ticker are test rows, so
     every training row precedes every test row."""
