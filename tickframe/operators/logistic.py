@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 MODEL_SCHEMA = "ticker string, intercept double, coefficients array<double>, n_train bigint"
 
 
-def _objective(theta: np.ndarray, xa: np.ndarray, sign: np.ndarray, c: float) -> float:
-    z = xa @ theta
-    return 0.5 * float(theta[1:] @ theta[1:]) + c * float(np.logaddexp(0.0, -sign * z).sum())
+def _objective(theta: np.ndarray, z: np.ndarray, sign: np.ndarray, c: float) -> float:
+    """The regularised loss, given the scores ``z`` of ``theta``."""
+    loss = -sign * z
+    return 0.5 * float(theta[1:] @ theta[1:]) + c * float((np.maximum(loss, 0.0) + np.log1p(np.exp(-np.abs(z)))).sum())
 
 
 def newton_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int = 200,
@@ -34,15 +35,16 @@ def newton_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int = 200
     penal = np.ones(d + 1)
     penal[0] = 0.0
     theta = np.zeros(d + 1) if start is None else start
-    f = _objective(theta, xa, sign, c)
+    z = xa @ theta
+    f = _objective(theta, z, sign, c)
     for _ in range(max_iter):
-        z = xa @ theta
         p = 0.5 * (1.0 + np.tanh(0.5 * z))          # overflow-safe sigmoid
         grad = penal * theta + c * (xa.T @ (p - y))
         if np.max(np.abs(grad)) <= tol * max(1.0, abs(f)):
             break
-        curv = p * (1.0 - p)
-        hess = (xa.T * (c * curv)) @ xa + np.diag(penal + 1e-12)
+        # A product of a matrix with itself takes half the time of any other.
+        weighted = xa * np.sqrt(c * p * (1.0 - p))[:, None]
+        hess = weighted.T @ weighted + np.diag(penal + 1e-12)
         try:
             step = np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
@@ -50,13 +52,14 @@ def newton_fit(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int = 200
         t, slope = 1.0, float(grad @ step)
         while True:
             cand = theta - t * step
-            fc = _objective(cand, xa, sign, c)
+            zc = xa @ cand
+            fc = _objective(cand, zc, sign, c)
             if fc <= f - 1e-4 * t * slope or t < 1e-12:
                 break
             t *= 0.5
         if f - fc <= 1e-16 * max(1.0, abs(f)) and t < 1e-12:
             break
-        theta, f = cand, fc
+        theta, z, f = cand, zc, fc
     return theta
 
 
