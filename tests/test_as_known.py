@@ -78,3 +78,10 @@ def test_the_job_has_one_row_a_day_and_none_before_a_backfill(spark, data_dir):
     assert rows.count() == rows.distinct().count() > 0
     first_load = tables.read_bars(spark, folder).groupBy("ticker", "date").agg(F.min(F.to_date("loaded_at")).alias("loaded"))
     assert rows.join(first_load, ["ticker", "date"]).where("loaded > date").count() == 0
+
+
+def test_repeated_histories_are_not_shuffled(spark, context):
+    bars = spark.createDataFrame(made_up_versions(datetime.date(2020, 1, 1), 3), SCHEMA)
+    plan = features_as_known(bars, context)._jdf.queryExecution().executedPlan().toString()
+    after_views, found, _ = plan.partition("Generate ")
+    assert found and "Exchange hashpartitioning" not in after_views
