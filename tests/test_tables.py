@@ -207,3 +207,17 @@ def test_an_upsert_cut_short_is_finished_by_the_next_one(spark, data_dir, scratc
     upsert_versions(spark, later, path)
     cols = ["ticker", "date", "bar_id", "loaded_at"]
     assert key_rows(read_panel(spark, path), cols) == key_rows(merge_bar_versions(bars.union(later)), cols)
+
+
+def test_rows_of_many_tickers_are_picked_without_shuffling_the_table(spark, data_dir, monkeypatch):
+    from tickframe.plans import store
+    bars = tables.read_bars(spark, f"{data_dir}/sf0.001")
+    monkeypatch.setattr(store, "NAMED_TICKERS", 1)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = rows_of(bars, bars)
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and picked.count() == bars.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

@@ -80,19 +80,22 @@ class FeatureStore:
         if stale.isEmpty():
             return 0
         panel = rows_of(bars_of_open, stale)
-        rebuilt = cut_lineage(bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
-                              .select(*FEATURE_TABLE_COLUMNS), "features")
-        write_partitioned(rebuilt, self.feature_path, cluster=True)
-        sizes = rebuilt.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+        # The features come out ticker by ticker and are written as they are, once. Their step tells them from
+        # files of tickers that have lost all their rows.
+        step = time.time_ns()
+        rebuilt = bar_features(panel.select("ticker", "date", *ADJUSTED_COLUMNS), self.context)
+        write_partitioned(rebuilt.select(*FEATURE_TABLE_COLUMNS, F.lit(step).alias("step")), self.feature_path)
+        written = self.spark.read.schema("step long, ticker string").parquet(self.feature_path).where(F.col("step") == step)
+        sizes = written.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
         stale.join(sizes, "ticker", "left").select(
             "ticker", F.col("now").alias("version"), F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
-            F.lit(time.time_ns()).alias("step")).coalesce(1).write.mode("append").parquet(self.status_path)
+            F.lit(step).alias("step")).coalesce(1).write.mode("append").parquet(self.status_path)
         return stale.count()
 
     def features(self) -> DataFrame:
         """The feature table. Files of tickers that have lost all their rows are passed over."""
         written = read_features(self.spark, self.feature_path, FEATURE_TABLE_COLUMNS)
-        return written.join(self._status().where("n_rows > 0").select("ticker"), "ticker", "left_semi")
+        return written.join(F.broadcast(self._status().where("n_rows > 0").select("ticker")), "ticker", "left_semi")
 
     def panel(self) -> DataFrame:
         return read_panel(self.spark, self.panel_path)
