@@ -221,3 +221,13 @@ def test_rows_of_many_tickers_are_picked_without_shuffling_the_table(spark, data
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and picked.count() == bars.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_price_lines_are_judged_before_they_are_split(spark):
+    lines = ["date,open,high,low,close,volume", "2020-01-02,1,.5,-2.,3e1,null", "2020-01-03,1,2,3,4", "2020-02-30,1,2,3,4,5", "2020-01-06,1,2,3,4,x", "2020-01-07,,N/A,+3,4,5\r"]
+    panel, bad = parse_price_lines(spark.createDataFrame([("A.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string"))
+    rows = panel.orderBy("date").collect()
+    assert [tuple(r)[2:] for r in rows] == [(1.0, 0.5, -2.0, 30.0, None), (None, None, 3.0, 4.0, 5.0)]
+    assert sorted(r.line_no for r in bad.collect()) == [3, 4, 5]
+    filters = [line for line in panel._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line for line in filters)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 HEADER = "date,open,high,low,close,volume"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MISSING = ["", "null", "N/A"]
+_NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|null|N/A)?"
+_LINE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:," + _NUMBER + r"){5}\z"
 
 
 def read_price_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -40,10 +40,6 @@ def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i + 1))
 
 
-def _number_ok(f: Column) -> Column:
-    return f.isin(*_MISSING) | f.rlike(_NUMBER)
-
-
 def _number(f: Column) -> Column:
     return F.when(f.isin(*_MISSING), F.lit(None).cast("double")).otherwise(f.try_cast("double"))
 
@@ -63,18 +59,14 @@ def parse_price_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = (lines.withColumn("__text", text)
             .where((F.col("line_no") > 1) & (F.col("__text") != "") & ~F.col("__text").startswith("#")))
-    parts = F.split(F.col("__text"), ",", -1)
-    parsed = body.withColumn("__parts", parts).withColumn(
-        "__date", F.when(_field(F.col("__parts"), 0).rlike(_DATE),
-                         F.try_to_date(_field(F.col("__parts"), 0), "yyyy-MM-dd")))
-    ok = (F.size("__parts") == 6) & F.col("__date").isNotNull()
-    for i in range(1, 6):
-        ok = ok & F.coalesce(_number_ok(_field(F.col("__parts"), i)), F.lit(False))
-    parsed = parsed.withColumn("__ok", ok)
+    # One pattern judges a whole line, so only good lines are split, and those once.
+    day = F.when(F.col("__text").rlike(_LINE), F.try_to_date(F.left("__text", F.lit(10)), "yyyy-MM-dd"))
+    parsed = body.withColumn("__ok", day.isNotNull())
     quarantine = parsed.where(~F.col("__ok")).select("file_name", "line_no", "line")
+    parts = F.split(F.col("__text"), ",", -1)
     good = parsed.where("__ok").select(
-        file_ticker(F.col("file_name")).alias("ticker"), F.col("__date").alias("date"), "line_no",
-        *[_number(_field(F.col("__parts"), i + 1)).alias(c) for i, c in enumerate(PRICE_FIELDS)])
+        file_ticker(F.col("file_name")).alias("ticker"), day.alias("date"), "line_no",
+        *[_number(_field(parts, i + 1)).alias(c) for i, c in enumerate(PRICE_FIELDS)])
     latest = good.groupBy("ticker", "date").agg(
         F.max(F.struct("line_no", *PRICE_FIELDS)).alias("v"))
     panel = latest.select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_FIELDS])
